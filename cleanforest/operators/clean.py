@@ -72,8 +72,21 @@ def fit_date_formats(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, st
     return {c: row[f"_f{i}"] for i, c in enumerate(cols) if row[f"_f{i}"] is not None}
 
 
+TEMPORAL = "temporal"  # marks a date or timestamp column in a formats mapping
+
+
+def temporal_columns(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, str]:
+    """Date and timestamp columns, which are always expanded (time of day is dropped)."""
+    kinds = (T.DateType, T.TimestampType, T.TimestampNTZType)
+    return {f.name: TEMPORAL for f in df.schema.fields
+            if isinstance(f.dataType, kinds) and f.name not in exclude}
+
+
 def expand_datetime(df: DataFrame, formats: dict[str, str]) -> DataFrame:
-    """Replace each date column ``c`` by ``c_year``, ``c_month``, ``c_day`` appended last."""
+    """Replace each date column ``c`` by ``c_year``, ``c_month``, ``c_day`` appended last.
+
+    ``formats`` maps text columns to their date layout; date and timestamp
+    columns map to :data:`TEMPORAL`."""
     if not formats:
         return df
     existing = {f.lower() for f in df.columns}
@@ -82,7 +95,13 @@ def expand_datetime(df: DataFrame, formats: dict[str, str]) -> DataFrame:
             if f"{c}_{part}".lower() in existing and f"{c}_{part}" not in formats:
                 raise ValueError(f"expanding {c!r} would overwrite column {c}_{part!r}")
     keep = [col(c) for c in df.columns if c not in formats]
-    parts = [p for c, fmt in formats.items() for p in date_part_columns(c, col(c), fmt)]
+    parts = []
+    for c, fmt in formats.items():
+        if fmt == TEMPORAL:
+            parts += [F.year(col(c)).alias(f"{c}_year"), F.month(col(c)).alias(f"{c}_month"),
+                      F.dayofmonth(col(c)).alias(f"{c}_day")]
+        else:
+            parts += date_part_columns(c, col(c), fmt)
     return df.select(*keep, *parts)
 
 
@@ -97,5 +116,6 @@ def clean_rows(df: DataFrame, target: str, drop: Sequence[str] = DEFAULT_DROP,
     if dedupe:
         out = drop_duplicates(out)
     out = drop_missing_target(out, target)
-    formats = fit_date_formats(out, exclude=[target])
-    return expand_datetime(out, formats), formats
+    formats = {**temporal_columns(out, exclude=[target]), **fit_date_formats(out, exclude=[target])}
+    ordered = {c: formats[c] for c in out.columns if c in formats}
+    return expand_datetime(out, ordered), ordered
