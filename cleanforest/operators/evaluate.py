@@ -27,10 +27,16 @@ def _safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
+def _weight(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 def confusion_counts(df: DataFrame, by: Sequence[str], label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
+                     prediction: str = "prediction", weight: str | None = None) -> DataFrame:
+    """Rows per (group, label, prediction); ``weight`` names a count column
+    when the input is already aggregated."""
     return df.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(_weight(weight)).cast("long").alias("n"))
 
 
 def class_stats(cm: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -109,13 +115,15 @@ def confusion_matrix(cm: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def score_counts(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
-                 positive=1, negative=0) -> DataFrame:
+                 positive=1, negative=0, weight: str | None = None) -> DataFrame:
     """Per (group, distinct score): positives and negatives; NULL scores left out."""
+    w = _weight(weight)
+    lab = F.col(label)
     return (df.where(F.col(score).isNotNull())
             .groupBy(*by, F.col(score).alias("score"))
-            .agg(F.count_if(F.col(label) == F.lit(positive)).alias("pos"),
-                 F.count_if(F.col(label) == F.lit(negative)).alias("neg"),
-                 F.count_if(~F.col(label).isin(positive, negative)).alias("other")))
+            .agg(F.sum(F.when(lab == F.lit(positive), w).otherwise(0)).cast("long").alias("pos"),
+                 F.sum(F.when(lab == F.lit(negative), w).otherwise(0)).cast("long").alias("neg"),
+                 F.sum(F.when(~lab.isin(positive, negative), w).otherwise(0)).cast("long").alias("other")))
 
 
 def _running_by_score(sc: DataFrame, by: Sequence[str], bins: int = SCORE_BINS) -> DataFrame:

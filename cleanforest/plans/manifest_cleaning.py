@@ -106,6 +106,18 @@ PREVIEW_SQL = (
 )
 
 
+_MANIFEST_COLUMNS = ("passenger_id", "sailing_code", "pclass", "name", "sex", "age", "sibsp", "parch",
+                     "ticket", "fare", "cabin", "embarked", "boarded", "recorded_at", "survived")
+_FLOAT_COLUMNS = ("age", "fare")
+
+# Reference SQL (DuckDB): NULL (and NaN) counts and shares per manifest column.
+MISSING_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in _FLOAT_COLUMNS else ''})::BIGINT AS n_missing, "
+    f"(count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in _FLOAT_COLUMNS else ''}))::DOUBLE / count(*) AS missing_share "
+    "FROM manifest" for c in _MANIFEST_COLUMNS)
+
+
 def load_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "manifest")
 
