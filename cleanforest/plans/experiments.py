@@ -45,6 +45,7 @@ class ExperimentConfig:
     rfe_trees: int = 150
     max_depth: int = mdl.FOREST_DEPTH
     pdp_features: tuple[str, ...] = ()
+    max_categories: int = 1_000
 
     def options(self) -> PreprocessOptions:
         return PreprocessOptions(self.imputation, self.skew, self.encoding, self.variance_threshold)
@@ -96,6 +97,10 @@ class ExperimentResult:
     cleaned: CleanedTable
     extras: dict = field(default_factory=dict)
 
+    def release(self) -> None:
+        """Drop the cached predictions once the results are no longer needed."""
+        self.predictions.unpersist()
+
 
 def clean_for_experiment(raw: DataFrame, cfg: ExperimentConfig) -> CleanedTable:
     """Drop columns, NaN to NULL, distinct rows, labelled rows, dates expanded,
@@ -104,11 +109,33 @@ def clean_for_experiment(raw: DataFrame, cfg: ExperimentConfig) -> CleanedTable:
         raise ValueError(f"target column {cfg.target!r} is not in the table")
     rows, formats = clean.clean_rows(raw, cfg.target, drop=cfg.drop_columns, dedupe=cfg.dedupe)
     numeric, categorical = split_roles(rows, target=cfg.target)
+    staged = None
     if cfg.outlier_method != "None":
         staged = rows.persist()
         rows = outliers.remove_outliers(staged, numeric, cfg.outlier_method, seed=cfg.seed)
     with_id = rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
-    return CleanedTable(cut_lineage(with_id), numeric, categorical, formats)
+    table = CleanedTable(cut_lineage(with_id), numeric, categorical, formats)
+    if staged is not None:
+        staged.unpersist()
+    return table
+
+
+def encodable_columns(train: DataFrame, categorical: list[str], limit: int) -> tuple[list[str], list[str]]:
+    """Split categorical columns into those with at most ``limit`` distinct
+    training values and those with more (free text such as names), which
+    are left out of the features.  Sketches first, exact counts only for
+    columns near the limit."""
+    if not categorical:
+        return [], []
+    approx = train.agg(*[F.approx_count_distinct(col(c), 0.05).alias(f"a{i}")
+                         for i, c in enumerate(categorical)]).collect()[0]
+    near = [c for i, c in enumerate(categorical) if approx[f"a{i}"] > limit * 0.8]
+    exact = {}
+    if near:
+        row = train.agg(*[F.count_distinct(col(c)).alias(f"e{i}") for i, c in enumerate(near)]).collect()[0]
+        exact = {c: row[f"e{i}"] for i, c in enumerate(near)}
+    keep = [c for c in categorical if exact.get(c, 0) <= limit]
+    return keep, [c for c in categorical if c not in keep]
 
 
 def clean_target(raw: DataFrame, cfg: ExperimentConfig) -> str | None:
@@ -128,7 +155,8 @@ def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable
     test = split_rows.where(F.col("is_test")).drop("is_test")
     labels = mdl.sorted_labels(info["class_sizes"].keys())
     label_type = data.schema[cfg.target].dataType.simpleString()
-    pre = fit_preprocessing(train, cleaned.numeric, cleaned.categorical, cfg.options(),
+    categorical, excluded = encodable_columns(train, cleaned.categorical, cfg.max_categories)
+    pre = fit_preprocessing(train, cleaned.numeric, categorical, cfg.options(),
                             target=cfg.target, labels=labels, key=ROW_ID,
                             donor_path=scratch_path(spark, "knn-donors"))
     train_feats = pre.transform(train).persist()
@@ -152,7 +180,7 @@ def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable
     train_feats.unpersist()
     return ExperimentResult(cfg, metrics, info["n_train"], info["n_test"], info["stratified"], model,
                             labels, names, predictions, confusion, roc_points, importances, train, test,
-                            cleaned)
+                            cleaned, {"excluded_columns": excluded})
 
 
 def evaluate_predictions(predictions: DataFrame, labels: list) -> tuple[dict, DataFrame, DataFrame]:
