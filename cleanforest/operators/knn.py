@@ -87,14 +87,16 @@ def _local_neighbours(recv: pd.DataFrame, donors: pd.DataFrame, names: list[str]
 
 
 def _finish(df: DataFrame, key: str, features: Sequence[str], neighbours: DataFrame,
-            k: int) -> DataFrame:
-    """Keep the global k best per (receiver, column), average, and fill the table."""
+            k: int, donors: DataFrame | None = None) -> DataFrame:
+    """Keep the global k best per (receiver, column), average, and fill the
+    table; cells without any donor get the donors' column mean."""
     best = (neighbours.withColumn("_r", F.row_number().over(
         Window.partitionBy("_rk", "_c").orderBy("_dist", "_dk")))
         .where(F.col("_r") <= k)
         .groupBy("_rk").agg(*[F.avg(F.when(F.col("_c") == i, F.col("_v"))).alias(f"_f{i}")
                               for i in range(len(features))]))
-    means = df.agg(*[F.avg(col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(features)])
+    fit = donors if donors is not None else df
+    means = fit.agg(*[F.avg(col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(features)])
     joined = df.join(best, col(key) == F.col("_rk"), "left")
     mean_row = means.collect()[0]
     fcols = set(features)
@@ -137,7 +139,7 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], n_neighbors: in
     recv = staged.where(missing)
     n_recv, n_don = recv.count(), dstaged.count()
     if n_recv == 0 or n_don == 0:
-        return _finish(df, key, features, spark.createDataFrame([], NEIGHBOUR_SCHEMA), n_neighbors)
+        return _finish(df, key, features, spark.createDataFrame([], NEIGHBOUR_SCHEMA), n_neighbors, donors)
     br = max(1, math.ceil(n_recv / receivers_per_block))
     bd = max(1, math.ceil(n_don / donors_per_block))
     r_blocks = recv.select("*", F.pmod(F.xxhash64("_key", F.lit("r")), F.lit(br)).alias("_rb"),
@@ -152,7 +154,7 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], n_neighbors: in
     neighbours = (r_blocks.groupBy("_rb", "_db")
                   .cogroup(d_blocks.groupBy("_rb", "_db"))
                   .applyInPandas(pair, NEIGHBOUR_SCHEMA))
-    return _finish(df, key, features, neighbours, k)
+    return _finish(df, key, features, neighbours, k, donors)
 
 
 def knn_impute_capped(df: DataFrame, key: str, features: Sequence[str], n_neighbors: int = 5,
