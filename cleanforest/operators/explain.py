@@ -78,6 +78,81 @@ def partial_dependence(model: PipelineModel, rows: DataFrame, grids: dict[str, l
         F.avg(prob).alias("average"))
 
 
+def partial_dependence_vectorised(model: PipelineModel, rows: DataFrame,
+                                  grids: dict[str, list[float]], multiclass: bool = False) -> DataFrame:
+    """Partial dependence without re-running the model per forced row.
+
+    With mean or median imputation, forcing one raw numeric feature changes
+    only that feature's transformed value, which is the same for every row:
+    the grid is transformed once (a tiny projection through the model's own
+    expressions) and each row is prepared once.  Inside ``mapInPandas`` a
+    NumPy copy of the forest walks each batch down every tree with the
+    forced input left free (:meth:`ForestArrays.dependence_sums`), which
+    gives exact per-grid-value sums at the cost of about one scoring pass;
+    only those sums leave the task.  Other imputations fall back to
+    :func:`partial_dependence`.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from ..session import ship_package, spread_for_compute
+    from .forest_arrays import forest_arrays
+    from .preprocess import _numeric_expr, apply_preprocessing
+
+    pre, forest = model.stages[0], model.stages[1]
+    s = pre.fitted
+    if s["imputation"] not in ("Mean", "Median") or not grids:
+        return partial_dependence(model, rows, grids, multiclass)
+    spark = rows.sparkSession
+    ship_package(spark)
+    selected = s["selected"]
+    numeric = s["numeric"]
+    plan = []  # (feature, grid value, slot in the model input or -1, transformed value)
+    for f, values in grids.items():
+        slot = selected.index(numeric.index(f)) if f in numeric and numeric.index(f) in selected else -1
+        if not values:
+            continue
+        if slot >= 0:
+            i = numeric.index(f)
+            g = spark.createDataFrame([(float(v),) for v in values], "v double")
+            moved = [r[0] for r in g.select(_numeric_expr(s, f, F.col("v"))).collect()]
+        else:
+            moved = [0.0] * len(values)
+        plan += [(f, float(v), slot, float(m)) for v, m in zip(values, moved)]
+    arrays = spark.sparkContext.broadcast(forest_arrays(forest, spark))
+    cls = 0 if multiclass else (1 if forest.numClasses > 1 else 0)
+    prepared = spread_for_compute(
+        apply_preprocessing(s, rows).select(vector_to_array(mdl.FEATURES_COL).alias("_x")))
+    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("grid_value", T.DoubleType()),
+                           T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
+
+    by_feature: dict[str, tuple[int, list[float], list[float]]] = {}
+    for f, v, slot, m in plan:
+        entry = by_feature.setdefault(f, (slot, [], []))
+        entry[1].append(v)
+        entry[2].append(m)
+
+    def score(batches):
+        forest_np = arrays.value
+        spans = {slot: forest_np.leaf_intervals(slot) for slot, _v, _m in by_feature.values()}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["_x"].to_numpy())
+            out_f, out_v, out_t = [], [], []
+            for f, (slot, values, moved) in by_feature.items():
+                sums = forest_np.dependence_sums(x, slot, np.asarray(moved), cls, spans[slot])
+                out_f += [f] * len(values)
+                out_v += values
+                out_t += [float(t) for t in sums]
+            yield pd.DataFrame({"feature": out_f, "grid_value": out_v, "total": out_t,
+                                "n": np.full(len(out_f), len(pdf), dtype=np.int64)})
+
+    partial = prepared.mapInPandas(score, schema)
+    return partial.groupBy("feature", "grid_value").agg(
+        (F.sum("total") / F.sum("n")).alias("average"))
+
+
 def shap_top_features(shap: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` features by mean |shap| over the explained rows, ties by name."""
     means = shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))

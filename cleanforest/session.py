@@ -120,3 +120,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def spread_for_compute(df):
+    """Round-robin ``df`` over at least the cluster's default parallelism
+    before a CPU-heavy Python stage, when it arrives in fewer partitions
+    (small inputs coalesced by adaptive execution)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
