@@ -74,7 +74,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         stats = data.agg(*[
             e for k, (i, lo, hi, *_r) in keys.items()
             for e in (_count_below(names[i], lo).alias(f"b{k[0]}_{k[1]}"),
-                      _count_inside(names[i], lo, hi).alias(f"w{k[0]}_{k[1]}"))
+                      _count_inside(names[i], lo, hi).alias(f"w{k[0]}_{k[1]}"),
+                      F.approx_count_distinct(F.when(_inside(names[i], lo, hi), F.col(names[i])), 0.05)
+                      .alias(f"d{k[0]}_{k[1]}"))
         ]).collect()[0]
         changed = False
         wide = []
@@ -88,7 +90,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                 entry[2] = None
                 changed = True
             below_rank[k] = below
-            if inside > max_bracket:
+            # Only distinct values travel to the driver, so width is measured in them.
+            if int(stats[f"d{k[0]}_{k[1]}"]) > max_bracket:
                 wide.append((k, below, inside))
         if changed:
             continue

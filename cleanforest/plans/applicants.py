@@ -163,7 +163,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return _numeric_output(transform.standard_scale(df, NUMERIC))
 
 
-def fit_yeo_johnson(spark: SparkSession, base_dir: str) -> DataFrame:
+def yeo_johnson_lambdas(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted lambda (and the mean and sd of psi) per numeric column."""
     df = _numeric_frame(spark, base_dir)
     fitted = transform.fit_yeo_johnson_scaler(df, NUMERIC)
