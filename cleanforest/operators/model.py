@@ -78,7 +78,11 @@ def forest_estimator(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPT
         featuresCol=FEATURES_COL, labelCol=LABEL_INDEX_COL, predictionCol=PRED_INDEX_COL,
         probabilityCol=PROBA_COL, rawPredictionCol=RAW_COL, numTrees=num_trees, maxDepth=max_depth,
         seed=seed, impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
-        subsamplingRate=1.0, maxBins=32, maxMemoryInMB=1024)
+        subsamplingRate=1.0, maxBins=32,
+        # Node ids are cached (and checkpointed to the shared folder every ten
+        # levels) instead of re-walking every tree from the root per level;
+        # larger histogram groups mean fewer passes per level.
+        cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=2048)
 
 
 def stable_layout(df: DataFrame, key_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
