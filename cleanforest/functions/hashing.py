@@ -18,9 +18,3 @@ from .columns import col
 def row_hash(cols: Sequence[str], seed: int, salt: str = "") -> Column:
     """A signed 64-bit hash of the named columns, seeded."""
     return F.xxhash64(F.lit(f"{seed}:{salt}"), *[col(c) for c in cols])
-
-
-def unit_hash(cols: Sequence[str], seed: int, salt: str = "") -> Column:
-    """A hash mapped to [0, 1), uniform for practical purposes."""
-    h = F.xxhash64(F.lit(f"{seed}:{salt}"), *[col(c) for c in cols])
-    return (F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import col, drop_columns_ci, is_float, nan_to_null
+from ..functions.columns import col, is_float, nan_to_null
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
@@ -118,5 +118,3 @@ def select_by_role(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> Da
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, role string")
 
 
-__all__ = ["table_shape", "preview", "missing_summary", "high_cardinality", "class_counts",
-           "label_cardinality", "select_by_role", "drop_columns_ci", "string_columns"]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
+from ..functions.hashing import row_hash
 
 ROWS_PER_BUCKET = 50_000
 
@@ -54,7 +55,7 @@ def assign_test(df: DataFrame, label: str | None, quotas: dict, key_cols: Sequen
                 seed: int, n_rows: int, out_col: str = "is_test") -> DataFrame:
     """Append ``out_col``: true for the ``quotas[class]`` rows of each class with
     the smallest seeded hash of ``key_cols`` (ties broken by the key itself)."""
-    h = F.xxhash64(F.lit(f"split:{seed}"), *[col(c) for c in key_cols])
+    h = row_hash(key_cols, seed, "split")
     bits = max(0, min(20, math.ceil(math.log2(max(n_rows, 1) / ROWS_PER_BUCKET)))) if n_rows else 0
     stratum = col(label) if label is not None else F.lit(None).cast("string")
     staged = df.select("*", h.alias("_h"), stratum.alias("_s"),
@@ -130,6 +131,6 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42, key_cols: Sequence[str] |
     """Exactly ``min(n, rows)`` distinct rows chosen by seeded hash order
     (a distributed top-n: each task keeps its own ``n`` smallest)."""
     keys = list(key_cols) if key_cols else list(df.columns)
-    h = F.xxhash64(F.lit(f"sample:{seed}"), *[col(c) for c in keys])
+    h = row_hash(keys, seed, "sample")
     return (df.select("*", h.alias("_h")).orderBy("_h", *[col(c) for c in keys]).limit(n)
             .drop("_h"))

@@ -8,7 +8,6 @@ white-space variants, and the outcome label has a very rare class.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.columns import col, nan_to_null
 from ..operators import clean, impute, knn, iterative, outliers, profile, split, transform

@@ -9,7 +9,6 @@ fits and the scoring all see the same rows even if executors are lost.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
@@ -20,8 +19,7 @@ from ..functions.columns import col, split_roles
 from ..operators import clean, evaluate, explain, outliers, split
 from ..operators import model as mdl
 from ..operators import select as sel
-from ..operators.preprocess import (FEATURES_COL, LABEL_INDEX_COL, PreprocessOptions,
-                                    fit_preprocessing)
+from ..operators.preprocess import PreprocessOptions, fit_preprocessing
 from ..session import cut_lineage, scratch_path
 
 ROW_ID = "_row_id"
@@ -216,11 +214,3 @@ def metrics_row(spark, result: ExperimentResult, with_stratified: bool = False)
         row.append(result.stratified)
         schema += ", stratified boolean"
     return spark.createDataFrame([tuple(row)], schema)
-
-
-def config_json(cfg: ExperimentConfig) -> str:
-    return json.dumps({k: v for k, v in cfg.__dict__.items()}, default=list)
-
-
-__all__ = ["ExperimentConfig", "ExperimentResult", "APP_PRESET", "BATCH_PRESET", "NOTEBOOK_PRESET",
-           "clean_for_experiment", "run_experiment", "metrics_row", "FEATURES_COL", "LABEL_INDEX_COL"]

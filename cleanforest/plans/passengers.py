@@ -77,10 +77,10 @@ class PassengerModel:
     train_features: DataFrame
 
 
-_MEMO: dict[tuple, PassengerModel] = {}
+MEMO: dict[tuple, PassengerModel] = {}
 
 
-def _memo_key(spark: SparkSession, base_dir: str, name: str) -> tuple:
+def memo_key(spark: SparkSession, base_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, base_dir, name)
 
 
@@ -93,9 +93,9 @@ def split_current(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict,
 
 def passenger_model(spark: SparkSession, base_dir: str) -> PassengerModel:
     """The app-preset model trained on the training rows of the stratified split."""
-    key = _memo_key(spark, base_dir, "app")
-    if key in _MEMO:
-        return _MEMO[key]
+    key = memo_key(spark, base_dir, "app")
+    if key in MEMO:
+        return MEMO[key]
     rows, info, numeric, categorical, formats = split_current(spark, base_dir)
     train = rows.where(~F.col("is_test")).drop("is_test")
     labels = mdl.sorted_labels(info["class_sizes"].keys())
@@ -104,7 +104,7 @@ def passenger_model(spark: SparkSession, base_dir: str) -> PassengerModel:
     forest = mdl.fit_forest(train_features, [KEY])
     model = mdl.assemble(pre, forest, labels, rows.schema[TARGET].dataType.simpleString())
     pm = PassengerModel(rows, numeric, categorical, formats, info, pre, forest, model, train_features)
-    _MEMO[key] = pm
+    MEMO[key] = pm
     return pm
 
 
@@ -120,14 +120,14 @@ def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _all_labelled_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, PreprocessingModel, dict]:
-    key = _memo_key(spark, base_dir, "features")
-    if key in _MEMO:
-        return _MEMO[key]
+    key = memo_key(spark, base_dir, "features")
+    if key in MEMO:
+        return MEMO[key]
     rows, formats = labelled_current(spark, base_dir)
     rows = rows.persist()
     numeric, categorical = split_roles(rows, target=TARGET)
     pre = fit_preprocessing(rows, numeric, categorical, PreprocessOptions(), target=TARGET, labels=[0, 1])
-    _MEMO[key] = (rows, pre, formats)
+    MEMO[key] = (rows, pre, formats)
     return rows, pre, formats
 
 
@@ -207,15 +207,15 @@ def feature_importance_top(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """TreeSHAP of the class-1 probability for the sampled current records."""
-    key = _memo_key(spark, base_dir, "shap")
-    if key in _MEMO:
-        return _MEMO[key]
+    key = memo_key(spark, base_dir, "shap")
+    if key in MEMO:
+        return MEMO[key]
     pm = passenger_model(spark, base_dir)
     sample = split.sample_rows(latest_records(spark, base_dir), SAMPLE_SIZE, seed=42, key_cols=[KEY])
     cleaned = clean.expand_datetime(clean.drop_columns(sample, ex.MANIFEST_DROP), pm.date_formats)
     feats = apply_preprocessing(pm.pre.fitted, cleaned.drop(TARGET))
     shap = tree_shap(pm.forest, feats, KEY, FEATURES_COL, pm.pre.feature_names()).persist()
-    _MEMO[key] = shap
+    MEMO[key] = shap
     return shap.select(KEY, "feature", "shap")
 
 
@@ -244,8 +244,8 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def app_model(spark: SparkSession, base_dir: str) -> ex.ExperimentResult:
-    key = _memo_key(spark, base_dir, "app-experiment")
-    if key not in _MEMO:
+    key = memo_key(spark, base_dir, "app-experiment")
+    if key not in MEMO:
         raw = read_table(spark, base_dir, "manifest")
-        _MEMO[key] = ex.run_experiment(raw, ex.APP_PRESET)
-    return _MEMO[key]
+        MEMO[key] = ex.run_experiment(raw, ex.APP_PRESET)
+    return MEMO[key]

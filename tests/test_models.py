@@ -117,7 +117,7 @@ def test_shap_values_add_up_to_the_probability(spark, small_dir):
     pm = ps.passenger_model(spark, small_dir)
     shap = ps.shap_values(spark, small_dir)
     sums = shap.groupBy("passenger_id").agg(F.sum("shap").alias("s"))
-    base = ps._MEMO[ps._memo_key(spark, small_dir, "shap")].select("base_value").first()[0]
+    base = ps.MEMO[ps.memo_key(spark, small_dir, "shap")].select("base_value").first()[0]
     sample = ps.split.sample_rows(ps.latest_records(spark, small_dir), 300, seed=42, key_cols=["passenger_id"])
     cleaned = ps.clean.expand_datetime(ps.clean.drop_columns(sample, ex.MANIFEST_DROP), pm.date_formats)
     probs = mdl.predict(pm.model, cleaned.drop("survived")).select("passenger_id", "score")
