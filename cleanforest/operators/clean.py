@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..functions.columns import col, drop_columns_ci, nan_to_null
 from ..functions.dates import DATE_FORMATS, date_part_columns, matches_format
 
-# Columns the interactive preset drops before cleaning: free text with one value per person.
+# Columns the app preset drops before cleaning: free text with one value per person.
 DEFAULT_DROP = ("Name", "Ticket", "Cabin")
 
 
@@ -107,7 +107,7 @@ def expand_datetime(df: DataFrame, formats: dict[str, str]) -> DataFrame:
 
 def clean_rows(df: DataFrame, target: str, drop: Sequence[str] = DEFAULT_DROP,
                dedupe: bool = True) -> tuple[DataFrame, dict[str, str]]:
-    """The cleaning the app does before outliers: drop columns, NaN to NULL,
+    """The standard cleaning before outlier removal: drop columns, NaN to NULL,
     distinct rows, drop unlabelled rows, expand date columns (never the target).
 
     Returns the cleaned DataFrame and the date layouts it detected.

@@ -1,8 +1,10 @@
 """End-to-end experiments: clean, split, preprocess, select, train, evaluate, explain.
 
 An experiment is a configuration (:class:`ExperimentConfig`) applied to one
-raw table.  Three presets mirror the interactive app, the batch experiment
-and the notebook.  Every fitted statistic comes from training rows only; the
+raw table.  Three presets are provided: app (mean imputation, no outlier
+removal), batch (median imputation, IQR fences, Yeo-Johnson) and notebook
+(nearest-neighbour imputation, isolation forest, log1p, variance threshold
+and elimination to 32 features).  Every fitted statistic comes from training rows only; the
 cleaned table is checkpointed once with a stable row id, so the split, the
 fits and the scoring all see the same rows even if executors are lost.
 """

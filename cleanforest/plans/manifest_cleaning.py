@@ -1,8 +1,8 @@
 """Cleaning jobs over the passenger manifest.
 
 The manifest holds one row per captured passenger record, with exact copies
-and later corrections.  These jobs take it through the interactive app's
-cleaning chain (drop free-text columns, de-duplicate, drop unlabelled rows,
+and later corrections.  These jobs take it through the standard cleaning
+chain (drop free-text columns, de-duplicate, drop unlabelled rows,
 expand the boarding date) and the two outlier methods, and report what each
 stage removed.
 """
@@ -38,7 +38,7 @@ _CLEAN_SELECT = (
     "FROM manifest WHERE survived IS NOT NULL"
 )
 
-# Reference SQL (DuckDB) for the app's cleaning of the manifest.
+# Reference SQL (DuckDB) for the standard cleaning of the manifest.
 CLEAN_EXPORT_MANIFEST_SQL = _CLEAN_SELECT
 
 
@@ -123,7 +123,7 @@ def load_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_manifest(df: DataFrame) -> DataFrame:
-    """The app's cleaning: drop columns, NaN to NULL, distinct, labelled rows, dates expanded."""
+    """The standard cleaning: drop columns, NaN to NULL, distinct, labelled rows, dates expanded."""
     cleaned, _formats = clean.clean_rows(df, TARGET, drop=MANIFEST_DROP)
     return cleaned
 
@@ -186,7 +186,7 @@ class ExportReport:
 
 def export_clean_manifest(spark: SparkSession, base_dir: str, out_path: str
                           ) -> tuple[DataFrame, ExportReport]:
-    """Clean the manifest the app's way and write it as headered CSV at ``out_path``."""
+    """Clean the manifest the standard way and write it as headered CSV at ``out_path``."""
     raw = load_manifest(spark, base_dir)
     cleaned = clean_manifest(raw).persist()
     write_csv(cleaned, out_path)
@@ -196,7 +196,7 @@ def export_clean_manifest(spark: SparkSession, base_dir: str, out_path: str
 
 
 def clean_export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The app's cleaning of the manifest, exported as CSV to the shared folder."""
+    """The standard cleaning of the manifest, exported as CSV to the shared folder."""
     cleaned, _report = export_clean_manifest(spark, base_dir, scratch_path(spark, "clean-export"))
     return cleaned
 

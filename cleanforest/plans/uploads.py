@@ -1,5 +1,5 @@
 """Jobs over uploaded CSV files: ingest, quarantine, profile, label choice and
-the app's cleaning of every upload, all in long form so that any number of
+the standard cleaning of every upload, all in long form so that any number of
 files with any layouts is one distributed job."""
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from ..session import scratch_path
 from ..sources import uploads as up
 from ..sources.tables import read_table
 
-# Columns the app drops before cleaning, matched ignoring case.
+# Columns dropped before cleaning, matched ignoring case.
 UPLOAD_DROP = ("name", "ticket", "cabin")
 DEFAULT_TARGET = "survived"
 
@@ -77,7 +77,7 @@ def upload_clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """The app's cleaning of every upload at once: drop the fixed columns,
+    """The standard cleaning of every upload at once: drop the fixed columns,
     distinct rows, drop rows with a missing target, expand date columns;
     write one headered CSV folder per upload and report the counts."""
     parsed, classified = _parsed(spark, base_dir)
