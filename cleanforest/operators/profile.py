@@ -61,7 +61,7 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def high_cardinality(df: DataFrame, table_name: str, ratio: float = 0.5,
-                     approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+                     approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """Flag text columns whose distinct-to-present ratio is above ``ratio``.
 
     Exact distinct counts by default; ``approximate`` uses HyperLogLog++
@@ -73,15 +73,25 @@ def high_cardinality(df: DataFrame, table_name: str, ratio: float = 0.5,
         schema = ("table_name string, column_name string, n_values bigint, "
                   "n_distinct bigint, ratio double, flagged boolean")
         return df.sparkSession.createDataFrame([], schema)
-    distinct = (lambda c: F.approx_count_distinct(col(c), rsd)) if approximate \
-        else (lambda c: F.count_distinct(col(c)))
-    wide = df.agg(*[e for i, c in enumerate(cols)
-                    for e in (F.count(col(c)).alias(f"_v{i}"), distinct(c).alias(f"_d{i}"))])
-    long = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.col(f"_v{i}").cast("bigint").alias("n_values"),
-                 F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(cols)])))
+    if approximate:
+        # One sketch per column over (column, value) pairs: a narrow row per
+        # group instead of every column's registers side by side in one buffer.
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("c"), col(c).alias("v")) for i, c in enumerate(cols)])).alias("e"))
+        per_col = pairs.groupBy(F.col("e.c").alias("c")).agg(
+            F.count(F.col("e.v")).cast("bigint").alias("n_values"),
+            F.approx_count_distinct(F.col("e.v"), rsd).cast("bigint").alias("n_distinct"))
+        names = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("c") + 1)
+        long = per_col.select(F.lit(table_name).alias("table_name"), names.alias("column_name"),
+                              "n_values", "n_distinct")
+    else:
+        wide = df.agg(*[e for i, c in enumerate(cols)
+                        for e in (F.count(col(c)).alias(f"_v{i}"), F.count_distinct(col(c)).alias(f"_d{i}"))])
+        long = wide.select(F.inline(F.array(*[
+            F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(f"_v{i}").cast("bigint").alias("n_values"),
+                     F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
+            for i, c in enumerate(cols)])))
     r = F.try_divide(F.col("n_distinct").cast("double"), F.col("n_values").cast("double"))
     return long.select("table_name", "column_name", "n_values", "n_distinct", r.alias("ratio"),
                        F.coalesce(r > F.lit(ratio), F.lit(False)).alias("flagged"))
