@@ -43,3 +43,52 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read headered CSV written by :func:`write_csv` with a declared schema."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
+BOOLEAN_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
+INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read headered CSV files and type each column the way an upload is typed.
+
+    Every field is read as text; the missing-value tokens become NULL; one
+    aggregation then picks, per column, the first of bigint, double, boolean
+    and string that all present values parse as (an all-missing column is
+    double), and a projection casts.  ``multi_line`` allows quoted line
+    breaks, at the cost of reading each file in one task.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("inferSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))
+    names = raw.columns
+    cleaned = raw.select(*[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None))
+                           .otherwise(F.col(f"`{c}`")).alias(c) for c in names])
+
+    def not_long(c):
+        v = F.trim(F.col(f"`{c}`"))
+        return F.col(f"`{c}`").isNotNull() & ~(v.rlike(INTEGER_SHAPE) & F.expr(f"try_cast(trim(`{c}`) AS BIGINT)").isNotNull())
+
+    checks = cleaned.agg(*[e for i, c in enumerate(names) for e in (
+        F.count(F.col(f"`{c}`")).alias(f"p{i}"),
+        F.count_if(not_long(c)).alias(f"l{i}"),
+        F.count_if(F.col(f"`{c}`").isNotNull() & ~F.trim(F.col(f"`{c}`")).rlike(DECIMAL_SHAPE)).alias(f"d{i}"),
+        F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").isin(*BOOLEAN_TEXT)).alias(f"b{i}"))]
+    ).collect()[0]
+    out = []
+    for i, c in enumerate(names):
+        ref = F.col(f"`{c}`")
+        if checks[f"p{i}"] == 0:
+            out.append(ref.cast("double").alias(c))
+        elif checks[f"l{i}"] == 0:
+            out.append(F.trim(ref).cast("bigint").alias(c))
+        elif checks[f"d{i}"] == 0:
+            out.append(F.trim(ref).cast("double").alias(c))
+        elif checks[f"b{i}"] == 0:
+            out.append((F.lower(ref) == "true").alias(c))
+        else:
+            out.append(ref.alias(c))
+    return cleaned.select(*out)

@@ -21,13 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import DATE_FORMATS, matches_format
-from .csv_io import MISSING_TOKENS
+from .csv_io import BOOLEAN_TEXT, DECIMAL_SHAPE, INTEGER_SHAPE, MISSING_TOKENS
 
 # Splits on commas followed by an even number of double quotes up to the end of the line.
 FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-BOOLEAN_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def unquote(field: Column) -> Column:

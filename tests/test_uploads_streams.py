@@ -86,3 +86,22 @@ def test_run_log_rewrites_replace_partitions(spark, small_dir):
     first = ev.run_log(spark, small_dir).count()
     assert first == ev.run_log(spark, small_dir).count()
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_csv_file_round_trip(spark, tmp_path):
+    from cleanforest.sources.csv_io import read_csv_typed
+    path = tmp_path / "upload.csv"
+    # Made-up rows: a missing token, doubled quotes inside a quoted field, a blank line.
+    path.write_text('id,n,b,d,s,e\n1,NA,True,2024-01-02,"a ""q"", b",\n2,3,False,2024-01-03,None,\n\n'
+                    '3,,True,,x,\n', encoding="utf-8")
+    df = read_csv_typed(spark, str(path))
+    assert df.schema.simpleString() == "struct<id:bigint,n:bigint,b:boolean,d:string,s:string,e:double>"
+    rows = sorted(df.collect())
+    assert [r.n for r in rows] == [None, 3, None]
+    assert [r.s for r in rows] == ['a "q", b', None, "x"]
+    assert all(r.e is None for r in rows)
+    out = str(tmp_path / "out")
+    from cleanforest.sources.csv_io import read_csv, write_csv
+    write_csv(df, out)
+    back = read_csv(spark, out, df.schema)
+    assert sorted(back.collect()) == rows
