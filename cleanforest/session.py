@@ -82,28 +82,42 @@ _SHIPPED_KEY = "cleanforest.shippedPackage"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
-    Vectorised operators run library functions inside Python workers; the
-    package is zipped into the shared folder and added with ``addPyFile``.
-    Workers that can already import it (an installed package) are unaffected.
+    Vectorised operators run library functions inside Python workers.  The
+    package is zipped in memory, written into the shared folder (through the
+    Hadoop file system API, so any cluster file system works) and added with
+    ``addPyFile``.  Workers that can already import it are unaffected.
     """
     if spark.conf.get(_SHIPPED_KEY, "") == "true":
         return
+    import io
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "cleanforest.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(root):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("cleanforest", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{scratch_path(spark, 'pyfiles')}/cleanforest.zip"
+    write_bytes(spark, target, buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, "true")
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(conf).create(p, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names inside a folder on any Hadoop-supported file system ([] if absent)."""
     jvm = spark.sparkContext._jvm
