@@ -53,27 +53,39 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 def settle(size: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Pivotal rounding: copy counts become whole, at most one stays fractional.
 
-    The expected copies of every document and the exact sum of size x copies are
-    kept.  Documents of size 0 take no part.
+    Rows come largest first.  The expected copies of every document and the sum
+    of size x copies are kept.  An open document twice as large as all that
+    follow is drawn on its own, and the words gained or lost are spread over the
+    rest, so that a short document is the last one open.  Documents of size 0
+    take no part.
     """
     copies = copies.astype(float).copy()
-    rest = copies - np.floor(copies)
+    low = np.floor(copies + 1e-9)
+    rows = np.flatnonzero((np.abs(copies - np.round(copies)) > 1e-9) & (size > 0))
+    words = np.append(np.cumsum(size[rows][::-1])[::-1], 0)
     still = -1
-    for i in np.flatnonzero((rest > 1e-9) & (rest < 1 - 1e-9) & (size > 0)):
+    for place, i in enumerate(rows):
+        if still >= 0 and size[i] * 2 < size[still]:
+            drawn = low[still] + (draws[still] * 8191 % 1 < copies[still] - low[still])
+            gained = (drawn - copies[still]) * size[still]
+            copies[still], still = drawn, -1
+            rest = rows[place:]
+            copies[rest] = np.clip(copies[rest] - gained / words[place], low[rest], low[rest] + 1)
         if still < 0:
             still = i
             continue
         a, b = still, i
-        low_a, low_b = np.floor(copies[a]), np.floor(copies[b])
-        up = min((low_a + 1 - copies[a]) * size[a], (copies[b] - low_b) * size[b])
-        down = min((copies[a] - low_a) * size[a], (low_b + 1 - copies[b]) * size[b])
+        up = min((low[a] + 1 - copies[a]) * size[a], (copies[b] - low[b]) * size[b])
+        down = min((copies[a] - low[a]) * size[a], (low[b] + 1 - copies[b]) * size[b])
         moved = up if draws[i] * (up + down) < down else -down
         copies[a] += moved / size[a]
         copies[b] -= moved / size[b]
+        still = -1
         for k in (a, b):
             if abs(copies[k] - round(copies[k])) < 1e-9:
                 copies[k] = round(copies[k])
-        still = next((k for k in (a, b) if copies[k] != round(copies[k])), -1)
+            else:
+                still = k
     return copies
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,20 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n)]
 
 
+def term_contexts(text: str, known: set[str] | None = None) -> list[tuple[str, int]]:
+    """Each term of a text (of ``known`` ones, if given) and a hash of the words
+    around its first use, by which copies of a text are told from new evidence."""
+    words = TOKEN.findall(text.lower())
+    terms = {w: terms_of(w) for w in set(words) if w[0].isalpha()}
+    if known is not None:
+        terms = {w: hits for w, found in terms.items() if (hits := [t for t in found if t in known])}
+    contexts: dict[str, int] = {}
+    for place, word in enumerate(words if terms else ()):
+        for term in terms.pop(word, ()):
+            contexts.setdefault(term, crc32(" ".join(words[max(0, place - 1):place + 2]).encode()))
+    return list(contexts.items())
+
+
 @dataclass
 class Grammar:
     """``lexicon`` maps insults and stems to weights (log odds); ``arcs`` weighs clause kinds."""
@@ -131,26 +146,30 @@ def fit_grammar(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chosen = sample_per_class(rows.select("id", "y"), "id", "y", per_class).select("id")
     sample = rows.join(F.broadcast(chosen), "id", "left_semi")
 
-    @F.pandas_udf("array<string>")
+    kind = "array<struct<term:string,context:long>>"
+    by_term = [F.least(F.sum("y"), F.approx_count_distinct(F.when(F.col("y") > 0, F.col("found.context")))).alias("toxic"),
+               F.sum(1 - F.col("y")).alias("clean")]
+
+    @F.pandas_udf(kind)
     def all_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({x for w in set(TOKEN.findall(t.lower())) if w[0].isalpha() for x in terms_of(w)}))
+        return texts.map(term_contexts)
 
-    toxic, clean = F.sum("y"), F.sum(1 - F.col("y"))
     proposed = {r["term"] for r in (
-        sample.select("y", F.explode(all_terms("text")).alias("term")).groupBy("term")
-        .agg(toxic.alias("toxic"), clean.alias("clean")).where("toxic >= 3 and toxic > 10 * clean")
-        .orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE).collect())} | set(INSULTS)
+        sample.select("y", F.explode(all_terms("text")).alias("found")).groupBy("found.term").agg(*by_term)
+        .where("toxic >= 3 and toxic > 10 * clean").orderBy(F.desc("toxic"), "term")
+        .limit(LEXICON_SIZE).collect())} | set(INSULTS)
     shared = spark.sparkContext.broadcast(proposed)
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf(kind)
     def known_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({x for w in set(TOKEN.findall(t.lower())) for x in terms_of(w)} & shared.value))
-
-    counted = (rows.select("y", F.explode(F.concat(F.array(F.lit("")), known_terms("text"))).alias("term"))
-               .groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean")).toPandas().set_index("term"))
-    if "" not in counted.index:
-        return Grammar(dict.fromkeys(INSULTS, 3.0))
-    n_toxic, n_clean = (float(counted.loc["", c]) for c in ("toxic", "clean"))
+        return texts.map(lambda t: term_contexts(t, shared.value))
+
+    counted = (rows.select("y", F.explode(known_terms("text")).alias("found")).groupBy("found.term")
+               .agg(*by_term).toPandas().set_index("term"))
+    totals = rows.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
+    if totals[0] is None:
+        return Grammar(dict.fromkeys(INSULTS, 2.0))
+    n_toxic, n_clean = map(float, totals)
     lexicon = {}
     for term in sorted(proposed):
         toxic_in, clean_in = counted.loc[term, ["toxic", "clean"]] if term in counted.index else (0, 0)
