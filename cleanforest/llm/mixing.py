@@ -19,7 +19,7 @@ from ..session import cut_lineage, ship_package
 from ..sources.tables import read_table
 from .common import WORD, fresh
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 MOST_COPIES = 3.0
 WEIGHTS = (1, 2, 3)
 
