@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -51,9 +52,19 @@ def iqr_bounds_approx(df: DataFrame, cols: Sequence[str], k: float = 1.5,
                        (F.col("q3") + k * iqr).alias("upper"))
 
 
-def inside_fences(fences: Fences):
-    """A predicate: every fenced column is NULL or within its fences, inclusive."""
-    conds = [col(c).isNull() | col(c).between(F.lit(lo), F.lit(hi))
+def inside_fences(fences: Fences, types: dict[str, str]):
+    """A predicate: every fenced column is NULL or within its fences, inclusive.
+
+    ``types`` names the column types.  Whole-number columns are compared with
+    whole numbers, which Parquet scans can use to skip row groups; a comparison
+    with a double would cast the column first.
+    """
+    def limits(c: str, lo: float, hi: float):
+        if types.get(c) in ("tinyint", "smallint", "int", "bigint"):
+            return F.lit(math.ceil(lo)).cast(types[c]), F.lit(math.floor(hi)).cast(types[c])
+        return F.lit(lo), F.lit(hi)
+
+    conds = [col(c).isNull() | col(c).between(*limits(c, lo, hi))
              for c, (_q1, _q3, lo, hi) in fences.items() if lo is not None]
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
@@ -61,7 +72,7 @@ def inside_fences(fences: Fences):
 def iqr_filter(df: DataFrame, cols: Sequence[str], fences: Fences | None = None) -> DataFrame:
     """Keep rows whose values all lie inside the fences (fitted on ``df`` unless given)."""
     fences = fences if fences is not None else iqr_fences(df, cols)
-    return df.where(inside_fences(fences))
+    return df.where(inside_fences(fences, dict(df.dtypes)))
 
 
 def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ ROWS_PER_BUCKET = 50_000
 def test_quotas(class_sizes: dict, test_size: float, stratify: bool) -> tuple[dict, int]:
     """Test rows per class: ``ceil(test_size * n)`` in all, shared by largest
     remainder of ``test_size * class size`` (ties to the smaller label)."""
+    share = Fraction(str(test_size))  # exact, so that equal remainders are ties
     n = sum(class_sizes.values())
-    n_test = math.ceil(test_size * n)
+    n_test = math.ceil(share * n)
     if not stratify:
         return {None: n_test}, n_test
     labels = sorted(class_sizes)
-    exact = {k: test_size * class_sizes[k] for k in labels}
+    exact = {k: share * class_sizes[k] for k in labels}
     quota = {k: min(math.floor(exact[k]), class_sizes[k]) for k in labels}
     need = n_test - sum(quota.values())
     order = sorted(labels, key=lambda k: (-(exact[k] - math.floor(exact[k])), labels.index(k)))
@@ -47,10 +49,6 @@ def test_quotas(class_sizes: dict, test_size: float, stratify: bool) -> tuple[di
     return quota, n_test
 
 
-def _lit(v) -> Column:
-    return F.lit(v)
-
-
 def assign_test(df: DataFrame, label: str | None, quotas: dict, key_cols: Sequence[str],
                 seed: int, n_rows: int, out_col: str = "is_test") -> DataFrame:
     """Append ``out_col``: true for the ``quotas[class]`` rows of each class with

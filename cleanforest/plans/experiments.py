@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import col, split_roles
@@ -28,6 +28,11 @@ ROW_ID = "_row_id"
 OUTLIER_METHODS = ("None", "IQR", "IsolationForest")
 
 
+# Columns with nearly as many values as rows, whichever table they come from.
+FREE_TEXT = ("name", "ticket", "cabin", "sailing_code", "recorded_at", "postcode", "notes")
+TEXT_BUCKETS = 32
+
+
 @dataclass(frozen=True)
 class ExperimentConfig:
     target: str
@@ -45,7 +50,7 @@ class ExperimentConfig:
     rfe_trees: int = 150
     max_depth: int = mdl.FOREST_DEPTH
     pdp_features: tuple[str, ...] = ()
-    max_categories: int = 1_000
+    hashed_columns: tuple[str, ...] = FREE_TEXT
 
     def options(self) -> PreprocessOptions:
         return PreprocessOptions(self.imputation, self.skew, self.encoding, self.variance_threshold)
@@ -113,37 +118,34 @@ def clean_for_experiment(raw: DataFrame, cfg: ExperimentConfig) -> CleanedTable:
     if cfg.outlier_method != "None":
         staged = rows.persist()
         rows = outliers.remove_outliers(staged, numeric, cfg.outlier_method, seed=cfg.seed)
-    with_id = rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+    # The id comes from the row's content: however the files are cut, the same rows are held out.
+    content = F.xxhash64(*[col(c) for c in rows.columns])
+    if not cfg.dedupe:
+        copy = F.row_number().over(Window.partitionBy(content).orderBy(content))
+        rows = rows.withColumn("_copy", copy)
+        content = F.xxhash64(*[col(c) for c in rows.columns])
+    with_id = hash_text(rows.select(content.alias(ROW_ID), "*").drop("_copy"),
+                        tuple(c for c in categorical if c.lower() in cfg.hashed_columns))
     table = CleanedTable(cut_lineage(with_id), numeric, categorical, formats)
     if staged is not None:
         staged.unpersist()
     return table
 
 
-def encodable_columns(train: DataFrame, categorical: list[str], limit: int) -> tuple[list[str], list[str]]:
-    """Split categorical columns into those with at most ``limit`` distinct
-    training values and those with more (free text such as names), which
-    are left out of the features.  Sketches first, exact counts only for
-    columns near the limit."""
-    if not categorical:
-        return [], []
-    approx = train.agg(*[F.approx_count_distinct(col(c), 0.05).alias(f"a{i}")
-                         for i, c in enumerate(categorical)]).collect()[0]
-    near = [c for i, c in enumerate(categorical) if approx[f"a{i}"] > limit * 0.8]
-    exact = {}
-    if near:
-        row = train.agg(*[F.count_distinct(col(c)).alias(f"e{i}") for i, c in enumerate(near)]).collect()[0]
-        exact = {c: row[f"e{i}"] for i, c in enumerate(near)}
-    keep = [c for c in categorical if exact.get(c, 0) <= limit]
-    return keep, [c for c in categorical if c not in keep]
+def hash_text(rows: DataFrame, columns: tuple[str, ...], buckets: int = TEXT_BUCKETS) -> DataFrame:
+    """Replace free text by one of ``buckets`` codes, so that such a column gives
+    as many features on a small table as on a large one.  Rows to score with the
+    fitted model need the same step."""
+    names = {c.lower() for c in columns}
+    code = lambda c: F.when(c.isNotNull(), F.format_string("h%02d", F.pmod(F.xxhash64(c), F.lit(buckets))))
+    return rows.select(*[code(col(c)).alias(c) if c.lower() in names else col(c) for c in rows.columns])
 
 
 def clean_target(raw: DataFrame, cfg: ExperimentConfig) -> str | None:
     return cfg.target if cfg.target in raw.columns else None
 
 
-def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable | None = None,
-                   explain_model: bool = True) -> ExperimentResult:
+def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable | None = None) -> ExperimentResult:
     cfg.validate()
     spark = raw.sparkSession
     cleaned = cleaned or clean_for_experiment(raw, cfg)
@@ -155,8 +157,7 @@ def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable
     test = split_rows.where(F.col("is_test")).drop("is_test")
     labels = mdl.sorted_labels(info["class_sizes"].keys())
     label_type = data.schema[cfg.target].dataType.simpleString()
-    categorical, excluded = encodable_columns(train, cleaned.categorical, cfg.max_categories)
-    pre = fit_preprocessing(train, cleaned.numeric, categorical, cfg.options(),
+    pre = fit_preprocessing(train, cleaned.numeric, cleaned.categorical, cfg.options(),
                             target=cfg.target, labels=labels, key=ROW_ID,
                             donor_path=scratch_path(spark, "knn-donors"))
     train_feats = pre.transform(train).persist()
@@ -180,7 +181,7 @@ def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable
     train_feats.unpersist()
     return ExperimentResult(cfg, metrics, info["n_train"], info["n_test"], info["stratified"], model,
                             labels, names, predictions, confusion, roc_points, importances, train, test,
-                            cleaned, {"excluded_columns": excluded})
+                            cleaned)
 
 
 def evaluate_predictions(predictions: DataFrame, labels: list) -> tuple[dict, DataFrame, DataFrame]:

@@ -141,7 +141,7 @@ def clean_roles(df: DataFrame) -> tuple[list[str], list[str]]:
 def clean_manifest_with_iqr(df: DataFrame) -> DataFrame:
     cleaned = clean_manifest(df).persist()
     fences = outliers.iqr_fences(cleaned, numeric_features(cleaned))
-    return cleaned.where(outliers.inside_fences(fences))
+    return cleaned.where(outliers.inside_fences(fences, dict(cleaned.dtypes)))
 
 
 def clean_manifest_with_isolation(df: DataFrame, seed: int = 42) -> DataFrame:

@@ -24,8 +24,8 @@ from ..operators import select as sel
 from ..operators.preprocess import (FEATURES_COL, PreprocessingModel, PreprocessOptions,
                                     apply_preprocessing, fit_preprocessing)
 from ..operators.treeshap import shap_values as tree_shap
-from ..session import cut_lineage, scratch_path
-from ..sources.tables import read_table
+from ..session import cut_lineage, scratch_path, table_version
+from ..sources.tables import read_table, table_path
 from ..sources.upsert import latest_per_key, merge_latest
 from . import experiments as ex
 
@@ -81,7 +81,8 @@ MEMO: dict[tuple, PassengerModel] = {}
 
 
 def memo_key(spark: SparkSession, base_dir: str, name: str) -> tuple:
-    return (spark.sparkContext.applicationId, base_dir, name)
+    """Results are kept per application and table contents, not per folder name."""
+    return (spark.sparkContext.applicationId, base_dir, table_version(spark, table_path(base_dir, "manifest")), name)
 
 
 def split_current(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict, list[str], list[str], dict]:
@@ -215,8 +216,8 @@ def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = clean.expand_datetime(clean.drop_columns(sample, ex.MANIFEST_DROP), pm.date_formats)
     feats = apply_preprocessing(pm.pre.fitted, cleaned.drop(TARGET))
     shap = tree_shap(pm.forest, feats, KEY, FEATURES_COL, pm.pre.feature_names()).persist()
-    MEMO[key] = shap
-    return shap.select(KEY, "feature", "shap")
+    MEMO[key] = shap.select(KEY, "feature", "shap")
+    return MEMO[key]
 
 
 def shap_top_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
         F.when(F.col("spark_type") == "boolean", F.lower("value") == "true").alias("bool_value"),
     ).write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/cells")
     up.bad_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return types.select("upload_id", "position", "column_name", "spark_type", "n_missing", "n_rows")
+    return up.with_empty_uploads(types, parsed).select(
+        "upload_id", "position", "column_name", "spark_type", "n_missing", "n_rows")
 
 
 def upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def upload_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed, classified = _parsed(spark, base_dir)
-    types = up.column_types(up.cells(classified))
+    types = up.with_empty_uploads(up.column_types(up.cells(classified)), parsed)
     heads = up.headers(parsed).select("upload_id", F.col("expected").alias("n_columns"))
     return types.join(heads, "upload_id").select(
         "upload_id", "column_name", "n_rows", F.col("n_columns").cast("int").alias("n_columns"), "n_missing",

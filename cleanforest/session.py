@@ -9,6 +9,7 @@ chooses such a folder itself, and only when the setting is unset.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -136,6 +137,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A digest of a table's file names, sizes and times: it changes with the data."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
+
+
 def spread_for_compute(df):
     """Round-robin ``df`` over at least the cluster's default parallelism
     before a CPU-heavy Python stage, when it arrives in fewer partitions

@@ -116,6 +116,17 @@ def column_types(cell_rows: DataFrame) -> DataFrame:
                       F.col("n_rows").cast("bigint").alias("n_rows"), date_format.alias("date_format"))
 
 
+def with_empty_uploads(types: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the columns of uploads without a single good data line: no rows, and
+    typed like a column without values."""
+    named = headers(parsed).select("upload_id", F.posexplode("names").alias("place", "header_name"))
+    named = named.select("upload_id", (F.col("place") + 1).cast("int").alias("position"), "header_name")
+    return named.join(types, ["upload_id", "position"], "left").select(
+        "upload_id", "position", F.coalesce("column_name", "header_name").alias("column_name"),
+        F.coalesce("spark_type", F.lit("double")).alias("spark_type"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_missing", "n_rows")], "date_format")
+
+
 def typed_value(value: Column, spark_type: Column) -> Column:
     """A value normalised by its column's type, as text (equal values compare equal)."""
     return (F.when(value.isNull(), F.lit(None))

@@ -13,7 +13,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cleanforest.session import local_session  # noqa: E402
+from cleanforest.session import local_session
 
 
 def data_dir(scale: str) -> str:

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("manifest", "applicants", "csv_lines", "run_grid", "scored_rows")
+TABLES = ("manifest", "applicants", "csv_lines", "run_grid", "scored_rows", "class_probabilities")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

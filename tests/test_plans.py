@@ -28,8 +28,14 @@ def test_cleaning_reads_only_kept_columns_and_pushes_the_label_filter(spark, sma
 
 
 def test_fences_are_pushed_to_the_scan(spark, small_dir):
-    scans = _scans(apps.iqr_filter(spark, small_dir))
-    assert any("application_id" in s and ">=" in s for s in scans)
+    kept = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # the filters are cut short otherwise
+    try:
+        scans = _scans(apps.iqr_filter(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", kept)
+    pushed = [s.split("PushedFilters:")[1] for s in scans]
+    assert any("GreaterThanOrEqual(application_id" in p for p in pushed)
     assert all("postcode" not in _read_columns(s) for s in scans)
 
 
