@@ -24,10 +24,13 @@ def fold(key: Column, folds: int = 5) -> Column:
 def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of each label, chosen by a hash of the key.
 
-    The ranking prunes inside every input partition first, so a frequent label
-    never travels whole.
+    Rows are thinned by their hash to about four times that number before they
+    are ranked, so a frequent label never meets in one task.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key)), key)
-    rank = fresh(rows, "rank")
-    return (rows.withColumn(rank, F.row_number().over(order))
-            .where(F.col(rank) <= per_class).drop(rank))
+    rank, total = fresh(rows, "rank"), fresh(rows, "total")
+    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias(total))
+    draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)).cast("double")
+    order = Window.partitionBy(label).orderBy(draw, key)
+    return (rows.join(sizes, label).where(draw * F.col(total) < F.lit(float(per_class << 42)))
+            .withColumn(rank, F.row_number().over(order))
+            .where(F.col(rank) <= per_class).select(rows.columns))

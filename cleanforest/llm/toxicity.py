@@ -132,19 +132,20 @@ def fit_arcs(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float =
     return w
 
 
-def fit_grammar(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def fit_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> Grammar:
-    """Learn insults, stems and arc weights from labelled texts.
+    """Learn insults, stems and arc weights from texts and their labels by id.
 
     Terms are proposed by at most ``per_class`` texts of each label and then
-    counted over all labelled texts.  Rows without a label are no examples.
+    counted over all labelled texts.  Only the terms found meet the labels; texts
+    are never shuffled.  Labels that are null or have no text are no examples.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     ship_package(spark)
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), (F.col(label_col) > 0).cast("int").alias("y"))
-    chosen = sample_per_class(rows.select("id", "y"), "id", "y", per_class).select("id")
-    sample = rows.join(F.broadcast(chosen), "id", "left_semi")
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    known = cut_lineage(labels.where(F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("y")).join(rows.select("id"), "id", "left_semi"))
+    sample = cut_lineage(rows.join(F.broadcast(sample_per_class(known, "id", "y", per_class)), "id"))
 
     kind = "array<struct<term:string,context:long>>"
     by_term = [F.least(F.sum("y"), F.approx_count_distinct(F.when(F.col("y") > 0, F.col("found.context")))).alias("toxic"),
@@ -164,9 +165,10 @@ def fit_grammar(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def known_terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: term_contexts(t, shared.value))
 
-    counted = (rows.select("y", F.explode(known_terms("text")).alias("found")).groupBy("found.term")
+    counted = (rows.select("id", known_terms("text").alias("all")).where(F.size("all") > 0).join(known, "id")
+               .select("y", F.explode("all").alias("found")).groupBy("found.term")
                .agg(*by_term).toPandas().set_index("term"))
-    totals = rows.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
+    totals = known.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
     if totals[0] is None:
         return Grammar(dict.fromkeys(INSULTS, 2.0))
     n_toxic, n_clean = map(float, totals)
@@ -206,7 +208,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in five is never learned from."""
     docs, labels = (read_table(spark, folder, n) for n in ("documents", "labels"))
     known = labels.where(fold(F.col("doc_id")) != 0).select("doc_id", "toxic")
-    grammar = fit_grammar(cut_lineage(docs.select("doc_id", "text").join(known, "doc_id")))
+    grammar = fit_grammar(docs, known)
     held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
     return docs.select("doc_id", held_out.alias("held_out"), score_texts(docs, grammar).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -209,5 +209,5 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
     model = languages.fit_languages(none)
     assert model.predict("text") == ("und", 0.0)
-    grammar = toxicity.fit_grammar(none.withColumn("toxic", F.lit(1)))
+    grammar = toxicity.fit_grammar(none, none.withColumn("toxic", F.lit(1)))
     assert grammar.score(None) < 0.5 < grammar.score("you are a pathetic idiot")
