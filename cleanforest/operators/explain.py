@@ -16,6 +16,8 @@ from ..functions.quantiles import PLOTTING, exact_quantiles, small_distinct_valu
 from . import model as mdl
 
 GRID_POINTS = 100
+_CURVE = "feature string, grid_value double, average double"
+_CURVES = "feature string, grid_value double, class string, average double"
 
 
 def importances_frame(spark, forest: RandomForestClassificationModel, names: Sequence[str],
@@ -56,30 +58,50 @@ def grid_frame(spark, grids: dict[str, list[float]]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, point int, grid_value double")
 
 
+def label_text(value) -> str:
+    """A label as text: whole numbers without a decimal point, booleans in lower case."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    return str(int(value)) if isinstance(value, float) and value.is_integer() else str(value)
+
+
+def _explained_classes(model: PipelineModel, per_class: bool) -> list[tuple[int, str]]:
+    """Index and text of the classes whose probability is averaged: all, or the greater of two."""
+    labels = [label_text(v) for v in model.stages[-1].label_values()]
+    return list(enumerate(labels)) if per_class else list(enumerate(labels))[-1:]
+
+
 def partial_dependence(model: PipelineModel, rows: DataFrame, grids: dict[str, list[float]],
-                       multiclass: bool = False) -> DataFrame:
+                       per_class: bool = False) -> DataFrame:
     """Mean predicted probability with one raw feature forced to each grid value.
 
     The grid (at most a few hundred values, fixed by ``grids``) is attached to
     every row by a narrow ``inline`` of a literal array — no join — and the
     whole model, imputation included, is re-applied to the forced rows.
     """
+    if not any(grids.values()):
+        return rows.sparkSession.createDataFrame([], _CURVES if per_class else _CURVE)
     entries = F.array(*[F.struct(F.lit(f).alias("_pf"), F.lit(float(v)).alias("_pv"))
                         for f, vals in grids.items() for v in vals])
-    if not grids or not any(grids.values()):
-        return rows.sparkSession.createDataFrame([], "feature string, grid_value double, average double")
     forced = rows.select("*", F.inline(entries))
     forced = forced.select(*[
         F.when(F.col("_pf") == F.lit(c), F.col("_pv")).otherwise(col(c).cast("double")).alias(c)
         if c in grids else col(c) for c in rows.columns], "_pf", "_pv")
-    scored = model.transform(forced)
-    prob = vector_to_array(F.col(mdl.PROBA_COL))[0] if multiclass else F.col(mdl.SCORE_COL)
-    return scored.groupBy(F.col("_pf").alias("feature"), F.col("_pv").alias("grid_value")).agg(
-        F.avg(prob).alias("average"))
+    neighbours = model.stages[0].fitted.get("knn")
+    if neighbours:  # its imputation joins by row key, so every forced copy needs its own
+        key = neighbours["key"]
+        forced = forced.withColumn(key, F.xxhash64(col(key), "_pf", "_pv"))
+    probs = vector_to_array(F.col(mdl.PROBA_COL))
+    wide = model.transform(forced).select("_pf", "_pv", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("class"), F.coalesce(F.get(probs, F.lit(i)), F.lit(0.0)).alias("p"))
+        for i, name in _explained_classes(model, per_class)])))
+    means = wide.groupBy(F.col("_pf").alias("feature"), F.col("_pv").alias("grid_value"), "class").agg(
+        F.avg("p").alias("average"))
+    return means if per_class else means.drop("class")
 
 
 def partial_dependence_vectorised(model: PipelineModel, rows: DataFrame,
-                                  grids: dict[str, list[float]], multiclass: bool = False) -> DataFrame:
+                                  grids: dict[str, list[float]], per_class: bool = False) -> DataFrame:
     """Partial dependence without re-running the model per forced row.
 
     With mean or median imputation, forcing one raw numeric feature changes
@@ -101,8 +123,8 @@ def partial_dependence_vectorised(model: PipelineModel, rows: DataFrame,
 
     pre, forest = model.stages[0], model.stages[1]
     s = pre.fitted
-    if s["imputation"] not in ("Mean", "Median") or not grids:
-        return partial_dependence(model, rows, grids, multiclass)
+    if s["imputation"] not in ("Mean", "Median") or not any(grids.values()):
+        return partial_dependence(model, rows, grids, per_class)
     spark = rows.sparkSession
     ship_package(spark)
     selected = s["selected"]
@@ -120,11 +142,11 @@ def partial_dependence_vectorised(model: PipelineModel, rows: DataFrame,
             moved = [0.0] * len(values)
         plan += [(f, float(v), slot, float(m)) for v, m in zip(values, moved)]
     arrays = spark.sparkContext.broadcast(forest_arrays(forest, spark))
-    cls = 0 if multiclass else (1 if forest.numClasses > 1 else 0)
+    classes = _explained_classes(model, per_class)
     prepared = spread_for_compute(
         apply_preprocessing(s, rows).select(vector_to_array(mdl.FEATURES_COL).alias("_x")))
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("grid_value", T.DoubleType()),
-                           T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
+                           T.StructField("class", T.StringType()), T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
 
     by_feature: dict[str, tuple[int, list[float], list[float]]] = {}
     for f, v, slot, m in plan:
@@ -139,18 +161,17 @@ def partial_dependence_vectorised(model: PipelineModel, rows: DataFrame,
             if pdf.empty:
                 continue
             x = np.vstack(pdf["_x"].to_numpy())
-            out_f, out_v, out_t = [], [], []
+            out = []
             for f, (slot, values, moved) in by_feature.items():
-                sums = forest_np.dependence_sums(x, slot, np.asarray(moved), cls, spans[slot])
-                out_f += [f] * len(values)
-                out_v += values
-                out_t += [float(t) for t in sums]
-            yield pd.DataFrame({"feature": out_f, "grid_value": out_v, "total": out_t,
-                                "n": np.full(len(out_f), len(pdf), dtype=np.int64)})
+                sums = forest_np.dependence_sums(x, slot, np.asarray(moved), spans[slot])
+                for i, name in classes:  # a class without training rows may lie beyond the forest's
+                    totals = sums[i] if i < len(sums) else np.zeros(len(values))
+                    out += [(f, v, name, float(t), len(pdf)) for v, t in zip(values, totals)]
+            yield pd.DataFrame(out, columns=schema.names)
 
     partial = prepared.mapInPandas(score, schema)
-    return partial.groupBy("feature", "grid_value").agg(
-        (F.sum("total") / F.sum("n")).alias("average"))
+    means = partial.groupBy("feature", "grid_value", "class").agg((F.sum("total") / F.sum("n")).alias("average"))
+    return means if per_class else means.drop("class")
 
 
 def shap_top_features(shap: DataFrame, top: int = 10) -> DataFrame:

@@ -145,6 +145,35 @@ def clean_target(raw: DataFrame, cfg: ExperimentConfig) -> str | None:
     return cfg.target if cfg.target in raw.columns else None
 
 
+def fit_model(train: DataFrame, cleaned: CleanedTable, cfg: ExperimentConfig, labels: list, donor_path: str):
+    """Fit preprocessing, feature selection and forest on ``train`` alone: the
+    preprocessing, the forest, and the whole model.  ``donor_path`` takes the rows
+    that nearest-neighbour imputation searches, so it must live as long as the model."""
+    pre = fit_preprocessing(train, cleaned.numeric, cleaned.categorical, cfg.options(), target=cfg.target,
+                            labels=labels, key=ROW_ID, donor_path=donor_path)
+    features = pre.transform(train).persist()
+    if cfg.rfe_n_features > 0:
+        selected = pre.fitted["selected"]
+        kept, _ranks = sel.recursive_elimination(features, [ROW_ID], len(selected), cfg.rfe_n_features,
+                                                 num_trees=cfg.rfe_trees, max_depth=cfg.max_depth, seed=cfg.seed)
+        pre = pre.with_selection([selected[i] for i in kept])
+        features = sel.slice_features(features, kept)
+    forest = mdl.fit_forest(features, [ROW_ID], num_trees=cfg.num_trees, max_depth=cfg.max_depth, seed=cfg.seed)
+    features.unpersist()
+    label_type = train.schema[cfg.target].dataType.simpleString()
+    return pre, forest, mdl.assemble(pre, forest, labels, label_type)
+
+
+def dependence_curves(result: ExperimentResult, per_class: bool = False) -> DataFrame:
+    """Partial dependence of the model on the configured features, or on the first
+    two numeric columns where the table has none of them."""
+    wanted = {f.lower() for f in result.config.pdp_features}
+    numeric = result.cleaned.numeric
+    features = [c for c in numeric if c.lower() in wanted] or numeric[:2]
+    grids = explain.pdp_grids(result.cleaned.rows, features)
+    return explain.partial_dependence_vectorised(result.model, result.train, grids, per_class)
+
+
 def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable | None = None) -> ExperimentResult:
     cfg.validate()
     spark = raw.sparkSession
@@ -156,32 +185,19 @@ def run_experiment(raw: DataFrame, cfg: ExperimentConfig, cleaned: CleanedTable
     train = split_rows.where(~F.col("is_test")).drop("is_test")
     test = split_rows.where(F.col("is_test")).drop("is_test")
     labels = mdl.sorted_labels(info["class_sizes"].keys())
-    label_type = data.schema[cfg.target].dataType.simpleString()
-    pre = fit_preprocessing(train, cleaned.numeric, cleaned.categorical, cfg.options(),
-                            target=cfg.target, labels=labels, key=ROW_ID,
-                            donor_path=scratch_path(spark, "knn-donors"))
-    train_feats = pre.transform(train).persist()
-    if cfg.rfe_n_features > 0:
-        selected = pre.fitted["selected"]
-        kept, _ranks = sel.recursive_elimination(train_feats, [ROW_ID], len(selected), cfg.rfe_n_features,
-                                                 num_trees=cfg.rfe_trees, max_depth=cfg.max_depth,
-                                                 seed=cfg.seed)
-        pre = pre.with_selection([selected[i] for i in kept])
-        train_feats.unpersist()
-        train_feats = pre.transform(train).persist()
-    forest = mdl.fit_forest(train_feats, [ROW_ID], num_trees=cfg.num_trees, max_depth=cfg.max_depth,
-                            seed=cfg.seed)
-    model = mdl.assemble(pre, forest, labels, label_type)
+    pre, forest, model = fit_model(train, cleaned, cfg, labels, scratch_path(spark, "knn-donors"))
     predictions = mdl.predict(model, test).select(
         ROW_ID, col(cfg.target).alias("label"), F.col(mdl.PREDICTED_COL).alias("prediction"),
         F.col(mdl.SCORE_COL).alias("score")).persist()
     metrics, confusion, roc_points = evaluate_predictions(predictions, labels)
     names = pre.feature_names()
     importances = explain.importances_frame(spark, forest, names)
-    train_feats.unpersist()
-    return ExperimentResult(cfg, metrics, info["n_train"], info["n_test"], info["stratified"], model,
-                            labels, names, predictions, confusion, roc_points, importances, train, test,
-                            cleaned)
+    result = ExperimentResult(cfg, metrics, info["n_train"], info["n_test"], info["stratified"], model,
+                              labels, names, predictions, confusion, roc_points, importances, train, test,
+                              cleaned)
+    if cfg.pdp_features:
+        result.extras["partial_dependence"] = dependence_curves(result)
+    return result
 
 
 def evaluate_predictions(predictions: DataFrame, labels: list) -> tuple[dict, DataFrame, DataFrame]:

@@ -80,9 +80,9 @@ class PassengerModel:
 MEMO: dict[tuple, PassengerModel] = {}
 
 
-def memo_key(spark: SparkSession, base_dir: str, name: str) -> tuple:
+def memo_key(spark: SparkSession, base_dir: str, name: str, table: str = "manifest") -> tuple:
     """Results are kept per application and table contents, not per folder name."""
-    return (spark.sparkContext.applicationId, base_dir, table_version(spark, table_path(base_dir, "manifest")), name)
+    return (spark.sparkContext.applicationId, base_dir, table_version(spark, table_path(base_dir, table)), name)
 
 
 def split_current(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict, list[str], list[str], dict]:
@@ -210,14 +210,13 @@ def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """TreeSHAP of the class-1 probability for the sampled current records."""
     key = memo_key(spark, base_dir, "shap")
     if key in MEMO:
-        return MEMO[key]
+        return MEMO[key].select(KEY, "feature", "shap")
     pm = passenger_model(spark, base_dir)
     sample = split.sample_rows(latest_records(spark, base_dir), SAMPLE_SIZE, seed=42, key_cols=[KEY])
     cleaned = clean.expand_datetime(clean.drop_columns(sample, ex.MANIFEST_DROP), pm.date_formats)
     feats = apply_preprocessing(pm.pre.fitted, cleaned.drop(TARGET))
-    shap = tree_shap(pm.forest, feats, KEY, FEATURES_COL, pm.pre.feature_names()).persist()
-    MEMO[key] = shap.select(KEY, "feature", "shap")
-    return MEMO[key]
+    MEMO[key] = tree_shap(pm.forest, feats, KEY, FEATURES_COL, pm.pre.feature_names()).persist()
+    return MEMO[key].select(KEY, "feature", "shap")
 
 
 def shap_top_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,20 +227,20 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the fitted app-preset model, load it in a new session, score the
     test passengers, and check the scores match the model before saving."""
     result = app_model(spark, base_dir)
-    path = scratch_path(spark, "app-model")
+    path, rows_path = scratch_path(spark, "app-model"), scratch_path(spark, "app-test-rows")
     mdl.save_model(result.model, path)
-    rows, *_ = split_current(spark, base_dir)
-    test = rows.where(F.col("is_test")).drop("is_test")
-    before = mdl.predict(result.model, test).select(
-        KEY, F.col(mdl.PREDICTED_COL).alias("p0"), F.col(mdl.SCORE_COL).alias("s0"))
-    loaded = mdl.load_model(path)
-    after = mdl.predict(loaded, test).select(
-        KEY, F.col(mdl.PREDICTED_COL).alias("prediction"), F.col(mdl.SCORE_COL).alias("probability"))
-    mismatched = after.join(before, KEY, "full_outer").where(
-        ~(F.col("prediction").eqNullSafe(F.col("p0")) & F.col("probability").eqNullSafe(F.col("s0")))).count()
+    result.test.write.parquet(rows_path)
+    other = spark.newSession()
+    scored = mdl.predict(mdl.load_model(path, other), other.read.parquet(rows_path))
+    scored_path = scratch_path(spark, "app-scored")
+    scored.select(ex.ROW_ID, KEY, F.col(mdl.PREDICTED_COL).alias("after"),
+                  F.col(mdl.SCORE_COL).alias("probability")).write.parquet(scored_path)
+    after = spark.read.parquet(scored_path)
+    mismatched = after.join(result.predictions, ex.ROW_ID, "full_outer").where(
+        ~(F.col("after").eqNullSafe(F.col("prediction")) & F.col("probability").eqNullSafe(F.col("score")))).count()
     if mismatched:
         raise AssertionError(f"{mismatched} test rows score differently after reloading the model")
-    return after
+    return after.select(KEY, F.col("after").alias("prediction"), "probability")
 
 
 def app_model(spark: SparkSession, base_dir: str) -> ex.ExperimentResult:

@@ -83,7 +83,7 @@ def test_treeshap_matches_brute_force_shapley():
         cl, cr = sum(nodes[nd["left"]]["stats"]), sum(nodes[nd["right"]]["stats"])
         return (cl * expectation(x, subset, nd["left"]) + cr * expectation(x, subset, nd["right"])) / (cl + cr)
 
-    tree = pack_tree(nodes, 1)
+    tree = pack_tree(nodes, [0, 1])
     d = 3
     for x in ([0.2, 0.1, 5.0], [0.9, 0.9, 0.0], [0.6, 0.2, 1.0], [0.5, 0.3, 0.0]):
         phi, base = tree_shap_batch([tree], np.array([x]), d)
@@ -92,8 +92,22 @@ def test_treeshap_matches_brute_force_shapley():
             brute = sum(math.factorial(len(s)) * math.factorial(d - len(s) - 1) / math.factorial(d)
                         * (expectation(x, set(s) | {i}) - expectation(x, set(s)))
                         for r in range(d) for s in itertools.combinations(others, r))
-            assert phi[0, i] == pytest.approx(brute)
-        assert base + phi.sum() == pytest.approx(expectation(x, {0, 1, 2}))
+            assert phi[0, 1, i] == pytest.approx(brute)
+            assert phi[0, 0, i] == pytest.approx(-brute)
+        assert base[1] + phi[0, 1].sum() == pytest.approx(expectation(x, {0, 1, 2}))
+
+
+def test_treeshap_by_pattern_equals_row_by_row():
+    nodes = {0: dict(left=1, right=2, feature=0, threshold=0.5, stats=[6, 4]),
+             1: dict(left=3, right=4, feature=1, threshold=0.3, stats=[4, 1]),
+             2: dict(left=-1, right=-1, feature=-1, threshold=0, stats=[2, 3]),
+             3: dict(left=-1, right=-1, feature=-1, threshold=0, stats=[3, 0]),
+             4: dict(left=-1, right=-1, feature=-1, threshold=0, stats=[1, 1])}
+    tree = pack_tree(nodes, [1])
+    x = np.random.default_rng(3).random((40, 2))
+    many, _base = tree_shap_batch([tree], x, 2)
+    single = np.concatenate([tree_shap_batch([tree], x[i:i + 1], 2)[0] for i in range(40)])
+    assert np.allclose(many, single)
 
 
 def test_passenger_model_laws(spark, small_dir):
@@ -137,7 +151,8 @@ def test_elimination_keeps_k_features(spark, small_dir):
 
 def test_model_roundtrip_scores_identically(spark, small_dir):
     out = ps.model_roundtrip(spark, small_dir)
-    assert out.count() == ps.stratified_split(spark, small_dir).where("is_test").count()
+    assert out.count() == ps.app_model(spark, small_dir).n_test
+    assert all(r.prediction == (1 if r.probability > 0.5 else 0) for r in out.collect())
 
 
 @pytest.mark.parametrize("job", [pr.app_experiment, pr.batch_experiment, pr.notebook_experiment,
