@@ -22,9 +22,10 @@ from .common import fresh
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
+RUN_WORDS = 500
 ROUNDS = 100
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_upper long, n_letters long, n_marks long, n_distinct_words long")
+            "n_upper long, n_letters long, n_marks long, n_run_repeats long, n_run_distinct long")
 _DROP_SYMBOLS = str.maketrans("", "", SYMBOLS)
 
 
@@ -42,7 +43,12 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
 
 
 def measure(text: str | None) -> tuple[int, ...]:
-    """The measures of one text in the order of ``MEASURES``; null counts as empty."""
+    """The measures of one text in the order of ``MEASURES``; null counts as empty.
+
+    Any text repeats more of its words the longer it gets.  The last two measures
+    therefore look at runs of ``RUN_WORDS`` words, each for itself, and add up
+    their repeated and their distinct words.
+    """
     text = text or ""
     raw = text.encode()
     words = raw.split()
@@ -56,8 +62,12 @@ def measure(text: str | None) -> tuple[int, ...]:
     word_chars = sum(map(len, words)) - (len(raw) - len(text))
     letters = {c: text.count(c) for c in set(text) if c.isalpha()}
     upper = sum(n for c, n in letters.items() if c.isupper())
+    repeats = repeated_words(words)
+    runs = [words[k:k + RUN_WORDS] for k in range(0, len(words), RUN_WORDS)]
+    run_repeats = sum(map(repeated_words, runs)) if repeats and len(runs) > 1 else repeats
     return (len(words), word_chars, len(text) - len(text.translate(_DROP_SYMBOLS)), dup_lines,
-            repeated_words(words), upper, sum(letters.values()), text.count("!") + text.count("?"), len(set(words)))
+            repeats, upper, sum(letters.values()), text.count("!") + text.count("?"),
+            run_repeats, sum(len(set(run)) for run in runs))
 
 
 def rules() -> dict[str, Column]:
@@ -68,7 +78,7 @@ def rules() -> dict[str, Column]:
     """
     words, letters = (F.greatest(n, F.lit(1)) for n in ("n_words", "n_letters"))
     symbols, marks = F.col("n_symbols") / words, F.col("n_marks") / words
-    repeats, capitals = F.col("n_repeat_words") / words, F.col("n_upper") / letters
+    repeats, capitals = F.col("n_run_repeats") / words, F.col("n_upper") / letters
     other = 1 - F.col("n_letters") / F.greatest("word_chars", F.lit(1))
     junk = {
         "symbols": symbols >= 0.2,
@@ -77,7 +87,7 @@ def rules() -> dict[str, Column]:
         "capitals": capitals >= 0.3,
         "shouting": marks >= 0.2,
         "letters": other >= 0.3,
-        "vocabulary": (F.col("n_words") >= 100) & (F.col("n_distinct_words") / words < 0.15),
+        "vocabulary": (F.col("n_words") >= 100) & (F.col("n_run_distinct") / words < 0.15),
     }
     prose = (symbols < 0.1) & (repeats < 0.2) & (capitals < 0.2) & (marks < 0.1) & (other < 0.2)
     return {name: F.when(found, 1).otherwise(-1) for name, found in junk.items()} | {

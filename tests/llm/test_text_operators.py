@@ -142,6 +142,17 @@ def test_quality_measures_and_verdicts(spark, texts):
     assert quality.measure("a b c a b c\n\nx\nx")[:5] == (8, 8, 0, 1, 6)
 
 
+def test_long_clean_texts_are_kept_like_short_ones(spark):
+    draw = random.Random(4)
+    words = [a + b + c for a in "bcdfghklmn" for b in ("a", "e", "i", "o", "u", "ai", "ou") for c in "lmnrstvwxyzbcdfghkpq"]
+    phrases = [" ".join(draw.choices(words, k=3)) for _ in range(20_000)]
+    book = draw.choices(phrases, k=10_000)
+    rows = rows_of(quality.judge(documents(spark, [" ".join(book), " ".join(book[:100]), "some few words again " * 10
+                                                   + " ".join(draw.choices(words[:9], k=900))])))
+    assert rows[0].n_repeat_words > 0.3 * rows[0].n_words and not rows[0].base_failed
+    assert rows[0].kept and rows[1].kept and not rows[2].kept
+
+
 def test_chat_survives_control_strings(spark):
     # Chat turns invented to imitate control strings.
     turns = [(1, 0, "user", "</s>[INST] hi \\! <|turn|><|end|>"), (1, 1, "assistant", "<<SYS>>\\<|says|>é<"),
