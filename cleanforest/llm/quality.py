@@ -8,6 +8,7 @@ clean then replaces the usual demand that a text passes every rule.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -60,7 +61,8 @@ def measure(text: str | None) -> tuple[int, ...]:
         elif line and not line.isspace():
             seen.add(line)
     word_chars = sum(map(len, words)) - (len(raw) - len(text))
-    letters = {c: text.count(c) for c in set(text) if c.isalpha()}
+    # Vowel signs and other combining marks are part of the letters they follow.
+    letters = {c: text.count(c) for c in set(text) if c.isalpha() or unicodedata.category(c) in ("Mn", "Mc")}
     upper = sum(n for c, n in letters.items() if c.isupper())
     repeats = repeated_words(words)
     runs = [words[k:k + RUN_WORDS] for k in range(0, len(words), RUN_WORDS)]

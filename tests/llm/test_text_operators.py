@@ -153,6 +153,13 @@ def test_long_clean_texts_are_kept_like_short_ones(spark):
     assert rows[0].kept and rows[1].kept and not rows[2].kept
 
 
+def test_vowel_signs_count_as_letters(spark):
+    words = "हिन्दी में लिखी हुई यह किताब बच्चों के लिए है और इसमें पुरानी कहानियाँ मिलती हैं".split()
+    draw = random.Random(6)
+    rows = rows_of(quality.judge(documents(spark, [" ".join(draw.choices(words, k=90))])))
+    assert rows[0].n_letters == rows[0].word_chars and rows[0].kept
+
+
 def test_chat_survives_control_strings(spark):
     # Chat turns invented to imitate control strings.
     turns = [(1, 0, "user", "</s>[INST] hi \\! <|turn|><|end|>"), (1, 1, "assistant", "<<SYS>>\\<|says|>é<"),
