@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -48,18 +47,10 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n)]
 
 
-def term_contexts(text: str, known: set[str] | None = None) -> list[tuple[str, int]]:
-    """Each term of a text (of ``known`` ones, if given) and a hash of the words
-    around its first use, by which copies of a text are told from new evidence."""
-    words = TOKEN.findall(text.lower())
-    terms = {w: terms_of(w) for w in set(words) if w[0].isalpha()}
-    if known is not None:
-        terms = {w: hits for w, found in terms.items() if (hits := [t for t in found if t in known])}
-    contexts: dict[str, int] = {}
-    for place, word in enumerate(words if terms else ()):
-        for term in terms.pop(word, ()):
-            contexts.setdefault(term, crc32(" ".join(words[max(0, place - 1):place + 2]).encode()))
-    return list(contexts.items())
+def text_terms(text: str, known: set[str] | None = None) -> list[str]:
+    """Each term of a text once, only those in ``known`` if given."""
+    words = {w for w in TOKEN.findall(text.lower()) if w[0].isalpha()}
+    return list({t for w in words for t in terms_of(w) if known is None or t in known})
 
 
 @dataclass
@@ -137,36 +128,41 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Learn insults, stems and arc weights from texts and their labels by id.
 
     Terms are proposed by at most ``per_class`` texts of each label and then
-    counted over all labelled texts.  Only the terms found meet the labels; texts
-    are never shuffled.  Labels that are null or have no text are no examples.
+    counted over all labelled texts.  Copies of a text count once per label, toxic
+    or clean, so that no page outweighs others by being repeated.  Only the terms
+    found meet the labels; texts are never shuffled.  Labels that are null or have
+    no text are no examples.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
+        "copy", F.xxhash64("text"))
     known = cut_lineage(labels.where(F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("y")).join(rows.select("id"), "id", "left_semi"))
-    sample = cut_lineage(rows.join(F.broadcast(sample_per_class(known, "id", "y", per_class)), "id"))
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("y"))
+        .join(rows.select("id", "copy"), "id").groupBy("copy", "y").agg(F.min("id").alias("id")))
+    sample = cut_lineage(rows.join(F.broadcast(sample_per_class(known, "id", "y", per_class)), ["id", "copy"])
+                         .dropDuplicates(["copy", "y"]))
 
-    kind = "array<struct<term:string,context:long>>"
-    by_term = [F.least(F.sum("y"), F.approx_count_distinct(F.when(F.col("y") > 0, F.col("found.context")))).alias("toxic"),
-               F.sum(1 - F.col("y")).alias("clean")]
+    kind = "array<string>"
+    by_term = [F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean")]
 
     @F.pandas_udf(kind)
     def all_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(term_contexts)
+        return texts.map(text_terms)
 
     proposed = {r["term"] for r in (
-        sample.select("y", F.explode(all_terms("text")).alias("found")).groupBy("found.term").agg(*by_term)
+        sample.select("y", F.explode(all_terms("text")).alias("term")).groupBy("term").agg(*by_term)
         .where("toxic >= 3 and toxic > 10 * clean").orderBy(F.desc("toxic"), "term")
         .limit(LEXICON_SIZE).collect())} | set(INSULTS)
     shared = spark.sparkContext.broadcast(proposed)
 
     @F.pandas_udf(kind)
     def known_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: term_contexts(t, shared.value))
+        return texts.map(lambda t: text_terms(t, shared.value))
 
-    counted = (rows.select("id", known_terms("text").alias("all")).where(F.size("all") > 0).join(known, "id")
-               .select("y", F.explode("all").alias("found")).groupBy("found.term")
+    counted = (rows.select("id", "copy", known_terms("text").alias("all")).where(F.size("all") > 0)
+               .join(known, ["id", "copy"]).dropDuplicates(["copy", "y"])
+               .select("y", F.explode("all").alias("term")).groupBy("term")
                .agg(*by_term).toPandas().set_index("term"))
     totals = known.agg(F.sum("y"), F.sum(1 - F.col("y"))).first()
     if totals[0] is None:

@@ -210,6 +210,16 @@ def test_vector_search_finds_the_neighbours(spark):
     assert found["query_id"].nunique() == 15 and hits >= 0.95 * 150
 
 
+def test_copies_of_a_page_do_not_outweigh_other_texts(spark, texts):
+    # Abuse made up for the test; "zorgle" is an invented insult, always in one phrase.
+    prose = [t for t in texts[5:65]]
+    toxic = [f"{t}. you are pathetic. you zorgle now." for t in prose[:20]]
+    clean = [f"{prose[20]}. a pathetic harvest."] * 300 + [f"{t} {k}" for k in "abcdef" for t in prose[21:]]
+    rows = documents(spark, toxic + clean)
+    grammar = toxicity.fit_grammar(rows, rows.select("doc_id", (F.col("doc_id") < 20).cast("int").alias("toxic")))
+    assert "pathetic" in grammar.lexicon and "zorgle" in grammar.lexicon
+
+
 @pytest.mark.parametrize("job, column, least", [(languages.document_languages, "lang", 0.97),
                                                 (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, mid_dir, job, column, least):
