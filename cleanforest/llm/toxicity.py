@@ -1,11 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Every word carries a mark: insult, threat, target, negation, report or clause
-end.  Small transducers are composed over these marks: a negation shortly
-before an insult turns it into a denied one, a verb of speech earlier in the
-clause turns it into a quoted one, and a target beside it makes it aimed.  The
-arcs' weights are learned, so a text is scored by its matched clauses and not
-by single words.  Insults are learned as well, whole words and stems alike.
+Every word carries a mark: insult, threat, target, negation, report, break or
+clause end.  Small state machines over these marks are composed into one: after
+a negation, insults and threats are denied until the next break; after a verb of
+speech they are quoted until the clause ends, also past a colon; a target nearby
+makes them aimed.  The weights of these forms are learned, so a text is scored
+by its matched clauses and not by single words.  Insults are learned as well, whole words and stems alike.
 """
 
 from __future__ import annotations
@@ -30,16 +30,34 @@ TARGETS = "you your yourself he she they du dich ihr euch tu toi vous tú ti vos
 NEGATIONS = "not no never isn't aren't nicht kein keine nie ne pas jamais nunca jamás".split()
 REPORTS = "said says called wrote claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
+# What ends a negation inside a clause, besides commas and colons.
+BREAKS = "and but because so und aber weil denn sondern et mais car parce y pero porque sino".split()
+
+# A colon takes the white space after it along, so that a line break there ends no clause.
+TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|:\s*|[.!?;,\n]")
 STEM_LENGTHS = (4, 5, 6)
 SAMPLE_PER_CLASS = 1000
 LEXICON_SIZE = 5000
 # Nats of evidence that keep chance finds among a million terms out of the lexicon.
 EVIDENCE = 17.0
 CACHED_WORDS = 300_000
-NEGATION_REACH = 3
-PLAIN, NEGATION, TARGET, REPORT, THREAT, END = 0.0, -1.0, -2.0, -3.0, -4.0, -5.0
-CLAUSES = ("direct", "denied", "quoted", "aimed", "threat")
+PLAIN, NEGATION, TARGET, REPORT, THREAT, BREAK, END = 0.0, -1.0, -2.0, -3.0, -4.0, -5.0, -6.0
+CLAUSES = ("direct", "denied", "quoted", "aimed", "threat", "denied threat", "quoted threat")
+
+# State machines: a row per state holds the next state for each mark from PLAIN to BREAK.
+# All of them start in state 0 with every clause.
+DENIAL = [[0, 1, 0, 0, 0, 0], [1, 1, 1, 1, 1, 0]]
+SPEECH = [[0, 0, 0, 1, 0, 0], [1, 1, 1, 1, 1, 1]]
+# Counts down four words from a target.
+AIM = [[max(k - 1, 0), max(k - 1, 0), 4, max(k - 1, 0), max(k - 1, 0), k] for k in range(5)]
+
+
+def compose(first: list[list[int]], second: list[list[int]]) -> list[list[int]]:
+    """Both machines side by side as one; its state is first * len(second) + second."""
+    return [[a * len(second) + b for a, b in zip(x, y)] for x in first for y in second]
+
+
+CONTEXT = compose(compose(DENIAL, SPEECH), AIM)
 
 
 def terms_of(word: str) -> list[str]:
@@ -58,20 +76,22 @@ class Grammar:
     """``lexicon`` maps insults and stems to weights (log odds); ``arcs`` weighs clause kinds."""
 
     lexicon: dict[str, float]
-    arcs: np.ndarray = field(default_factory=lambda: np.array([-4.0, 1.5, 0.2, 0.5, 0.5, 1.0, 0.5]))
+    arcs: np.ndarray = field(default_factory=lambda: np.array([-4.0, 1.5, 0.2, 0.5, 0.5, 1.0, 0.0, 0.2, 0.5]))
 
     def __post_init__(self) -> None:
         self.fixed = {w: k for k, words in ((NEGATION, NEGATIONS), (TARGET, TARGETS), (REPORT, REPORTS),
-                                            (THREAT, THREATS), (END, ".!?;:\n")) for w in words}
+                                            (THREAT, THREATS), (BREAK, [*BREAKS, ","]), (END, ".!?;\n")) for w in words}
         self.marks: dict[str, float] = {}
 
     def mark(self, word: str) -> float:
         """The word's mark; a positive one is the weight of an insult."""
         weight = max((self.lexicon.get(t, 0.0) for t in terms_of(word)), default=0.0)
-        return weight if weight > 0 else self.fixed.get(word, PLAIN)
+        if weight > 0:
+            return weight
+        return BREAK if word[0] == ":" else NEGATION if word.endswith("n't") else self.fixed.get(word, PLAIN)
 
     def clauses(self, text: str | None) -> np.ndarray:
-        """Per clause kind the weight of its strongest match, then the number of matches (log)."""
+        """Per clause kind the weight of its strongest match, then the number of direct insults (log)."""
         found = np.zeros(len(CLAUSES) + 1)
         words = TOKEN.findall((text or "").lower())
         marks = []
@@ -87,20 +107,28 @@ class Grammar:
         if not len(hits):
             return found
         ends = np.flatnonzero(row == END)
-        for i in hits:
-            k = np.searchsorted(ends, i)
-            first = ends[k - 1] + 1 if k else 0
-            last = ends[k] if k < len(ends) else len(row)
-            aimed = TARGET in row[max(first, i - 4):min(last, i + 5)]
-            if row[i] == THREAT:
-                found[4] = max(found[4], float(aimed))
-                continue
-            kind = (1 if NEGATION in row[max(first, i - NEGATION_REACH):i]
-                    else 2 if REPORT in row[first:i] else 0)
-            found[kind] = max(found[kind], row[i])
-            found[3] = max(found[3], row[i] * aimed)
-            found[5] += 1
-        found[5] = np.log1p(found[5])
+        for k in np.unique(np.searchsorted(ends, hits)):
+            clause = marks[ends[k - 1] + 1 if k else 0:ends[k] if k < len(ends) else None]
+            symbols = [int(-m) if m < 0 else 0 for m in clause]
+            state, behind = 0, []
+            for symbol in reversed(symbols):
+                behind.append(state)
+                state = AIM[state][symbol]
+            state = 0
+            for mark, symbol, after in zip(clause, symbols, reversed(behind)):
+                if mark > 0 or mark == THREAT:
+                    context, before = divmod(state, len(AIM))
+                    form = 1 if context >= len(SPEECH) else 2 if context else 0
+                    aimed = before > 0 or after > 0
+                    if mark == THREAT:
+                        found[4 + form] = max(found[4 + form], float(aimed))
+                    else:
+                        found[form] = max(found[form], mark)
+                        if not form:
+                            found[3] = max(found[3], mark * aimed)
+                            found[-1] += 1
+                state = CONTEXT[state][symbol]
+        found[-1] = np.log1p(found[-1])
         return found
 
     def score(self, text: str | None) -> float:

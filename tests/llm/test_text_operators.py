@@ -220,6 +220,16 @@ def test_copies_of_a_page_do_not_outweigh_other_texts(spark, texts):
     assert "pathetic" in grammar.lexicon and "zorgle" in grammar.lexicon
 
 
+def test_denied_and_quoted_abuse_is_told_from_direct():
+    # Abuse made up for the test.
+    grammar = toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 2.0))
+    for text, kinds in {"I will hurt you": {"threat"}, "I would never in my life hurt you": {"denied threat"},
+                        "he said he would kill you": {"quoted threat"}, "she wrote:\nyou are an idiot": {"quoted"},
+                        "you are not an idiot": {"denied"}, "you are not well, you idiot": {"direct", "aimed"},
+                        "he said no. you idiot": {"direct", "aimed"}}.items():
+        assert {k for k, v in zip(toxicity.CLAUSES, grammar.clauses(text)) if v > 0} == kinds
+
+
 @pytest.mark.parametrize("job, column, least", [(languages.document_languages, "lang", 0.97),
                                                 (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, mid_dir, job, column, least):
