@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -16,6 +18,18 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a key of its own for every row in column ``name``.
+
+    The rows are written to the shared folder and read again, so that a key stays
+    with its row however often later steps are computed.
+    """
+    numbered = df.withColumn(name, F.monotonically_increasing_id())
+    path = scratch_path(df.sparkSession, "numbered-rows")
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def fold(key: Column, folds: int = 5) -> Column:
     """The hold-out fold of a row: CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(key.cast("string")) % folds

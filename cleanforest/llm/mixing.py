@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_package
 from ..sources.tables import read_table
-from .common import WORD, fresh
+from .common import WORD, fresh, number_rows
 
 BLOCK_ROWS = 2_000
 MOST_COPIES = 3.0
@@ -91,7 +91,7 @@ def settle(size: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarra
 
 def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     """Settle one block, long documents first, so that a short one is left open."""
-    block = block.sort_values(["size", "draw", "id"], ascending=[False, True, True], ignore_index=True)
+    block = block.sort_values(["size", "draw", "id", "row"], ascending=[False, True, True, True], ignore_index=True)
     draws = (block["draw"].to_numpy(np.int64) >> 11 & (1 << 52) - 1) / float(1 << 52)
     block["copies"] = settle(block["size"].to_numpy(float), block["copies"].to_numpy(), draws)
     return block
@@ -99,8 +99,9 @@ def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES, seed: int = 7,
-        block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Columns (id, size, source_size, target, copies) for every document.
+        block_rows: int = BLOCK_ROWS, row_col: str | None = None) -> DataFrame:
+    """Columns (id, size, source_size, target, copies) for every document, and
+    ``row_col``, a whole number that tells rows apart, if given.
 
     Sizes count words.  Null texts have size 0 and keep the copies that their
     source's ratio rounds down to.  Draws come from a hash of id, size and seed,
@@ -111,15 +112,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     id_type = docs.schema[id_col].dataType
     rows = cut_lineage(docs.select(F.col(id_col).cast("string").alias("id"),
-                                   F.col(source_col).cast("string").alias("source"), size.alias("size")))
+                                   F.col(source_col).cast("string").alias("source"), size.alias("size"),
+                                   (F.col(row_col) if row_col else F.lit(0)).cast("long").alias("row")))
     targets = cut_lineage(source_targets(
         rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")),
         weights, most)).withColumnRenamed("source", "name")
     draw = F.xxhash64(F.lit(seed), "id", "size")
     blocks = F.ceil(F.col("rows") / block_rows)
     open_rows = (rows.join(targets, F.col("source").eqNullSafe(F.col("name")))
-                 .select("id", "source", "size", "source_size", "target", draw.alias("draw"),
-                         F.pmod(F.xxhash64("id", F.lit("block")), blocks).alias("block"),
+                 .select("id", "row", "source", "size", "source_size", "target", draw.alias("draw"),
+                         F.pmod(F.xxhash64("id", "size", F.lit("block")), blocks).alias("block"),
                          F.coalesce(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size")),
                                     F.lit(0.0)).alias("copies")))
     most_blocks = -(-(targets.agg(F.max("rows")).first()[0] or 1) // block_rows)
@@ -139,7 +141,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     # The last open document of a source goes to its nearer count.
     copies = F.when(F.col("size") > 0, F.round("copies")).otherwise(F.floor("copies"))
     return done.select(F.col("id").cast(id_type).alias(id_col), "size", "source_size", "target",
-                       copies.cast("int").alias("copies"))
+                       copies.cast("int").alias("copies"), *([F.col("row").alias(row_col)] if row_col else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,14 +152,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       source_col: str = "source") -> DataFrame:
-    """The mixed documents: each row as many times as the mix takes it.
-
-    Rows with a repeated id take the smallest copy count of that id; rows without
-    an id stay once.
-    """
-    key, copies = fresh(docs, "mix_id"), fresh(docs, "copies")
-    taken = (mix(docs, id_col, text_col, source_col).groupBy(F.col(id_col).alias(key))
-             .agg(F.min("copies").alias(copies)))
-    joined = docs.join(taken, docs[id_col] == taken[key], "left")
-    times = F.array_repeat(F.lit(1), F.coalesce(F.col(copies), F.lit(1)))
-    return joined.withColumn(copies, F.explode(times)).select(docs.columns)
+    """The mixed documents: each row as many times as the mix takes it."""
+    key, copies = fresh(docs, "row_key"), fresh(docs, "copies")
+    rows = number_rows(docs, key)
+    taken = mix(rows, id_col, text_col, source_col, row_col=key).select(key, F.col("copies").alias(copies))
+    times = F.explode(F.array_repeat(F.lit(1), F.col(copies)))
+    return rows.join(taken, key).withColumn(copies, times).select(docs.columns)

@@ -163,10 +163,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that the rules keep; of rows with the same id or without one,
-    all or none.
+    """The documents that the rules keep.
+
+    A verdict depends on the text alone, so rows are matched by a hash of id and
+    text; ids may be null or repeated.
     """
-    key = fresh(docs, "kept_id")
-    verdicts = judge(docs, id_col, text_col)
-    kept = verdicts.groupBy(F.col(id_col).alias(key)).agg(F.min("kept").alias("kept")).where("kept")
-    return docs.join(kept.select(key), docs[id_col].eqNullSafe(F.col(key)), "left_semi")
+    key = fresh(docs, "kept_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
+    kept = judge(keyed, key, text_col).where("kept").select(key)
+    return keyed.join(kept, key, "left_semi").select(docs.columns)

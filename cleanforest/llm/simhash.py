@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_package
 from ..sources.tables import read_table
-from .common import fresh
+from .common import fresh, number_rows
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -251,9 +251,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near copies: the smallest id of each group stays.
 
-    Rows without an id are kept, as nothing tells them apart.
+    Of rows that repeat this id one stays, and a row without an id only if its
+    whole group has none.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    key = fresh(docs, "dropped_id")
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(key))
-    return docs.join(dropped, docs[id_col] == dropped[key], "left_anti")
+    key = fresh(docs, "row_key")
+    rows = number_rows(docs, key)
+    name = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+    found = near_duplicates(rows.select(name.alias("name"), F.col(text_col).alias("text")), "name", "text")
+    kept = found.where("name.row = component_id.row").select(F.col("name.row").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)

@@ -238,6 +238,18 @@ def test_held_out_accuracy(spark, mid_dir, job, column, least):
     assert (rows["predicted" if column == "toxic" else "lang_pred"] == rows[column]).mean() >= least
 
 
+def test_rows_with_null_or_repeated_ids_are_decided_one_by_one(spark, texts):
+    good, junk = texts[5:25], " ".join(w + "***" for w in texts[30].split())
+    rows = spark.createDataFrame([(None, t, "en", "a", "x", 0) for t in [*good, good[0], junk]]
+                                 + [(1, t, "en", "b", "x", 0) for t in [*texts[40:60], texts[40], junk]], SCHEMA)
+    kept = quality.keep_clean(rows)
+    assert sorted(r.text for r in kept.collect()) == sorted([*good, good[0], *texts[40:60], texts[40]])
+    single = simhash.keep_one_per_group(kept)
+    assert sorted(r.text for r in single.collect()) == sorted([*good, *texts[40:60]])
+    mixed = mixing.repeat_to_targets(single)
+    assert mixed.count() == mixing.mix(single).agg(F.sum("copies")).first()[0]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     for result in (simhash.near_duplicates(none), credentials.find_credentials(none), mixing.mix(none), quality.judge(none),
