@@ -5,7 +5,8 @@ average.  Whole copies are certain; the fractional rest is a probability.  Two
 documents at a time exchange probability, weighted by their sizes, until one of
 them is settled, so that the words taken from the source stay the same at every
 step.  Blocks of documents settle side by side and leave one open document
-each; these meet in the next level of a reduction tree.
+each; these meet in the next level of a reduction tree.  Documents too long for
+a block are drawn first, and the rest of their source makes up for them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from ..sources.tables import read_table
 from .common import WORD, fresh, number_rows
 
 BLOCK_ROWS = 2_000
+# A document with more than this part of a block's usual words is drawn before the blocks.
+LONG_PART = 1 / 8
 MOST_COPIES = 3.0
 WEIGHTS = (1, 2, 3)
 
@@ -50,27 +53,44 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     return levels.withColumn("target", F.least(limit, F.coalesce(water, F.lit(float("inf"))) * F.col("weight")))
 
 
+def takes_extra(share: float, size: float, wanted: float, room: float, draw: float) -> bool:
+    """Whether a long document is taken once more than its whole copies.
+
+    ``share`` is its open part.  Other documents can take between 0 and ``room``
+    words more and are to take ``wanted``.  If they can make up for both outcomes,
+    the draw decides, otherwise the outcome that ends nearer to the target.
+    """
+    missed = [max(-w, w - room, 0) for w in (wanted - (1 - share) * size, wanted + share * size)]
+    return draw < share if missed[0] == missed[1] else missed[0] < missed[1]
+
+
 def settle(size: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Pivotal rounding: copy counts become whole, at most one stays fractional.
 
-    Rows come largest first.  The expected copies of every document and the sum
-    of size x copies are kept.  An open document twice as large as all that
-    follow is drawn on its own, and the words gained or lost are spread over the
-    rest, so that a short document is the last one open.  Documents of size 0
-    take no part.
+    Rows come largest first.  The sum of size x copies is kept.  An open document
+    twice as large as all that follow is drawn on its own, and the words gained or
+    lost are spread over the rest, so that a short document is the last one open.
+    Where the rest cannot take them all, the draw gives way to the target.
+    Documents of size 0 take no part.
     """
-    copies = copies.astype(float).copy()
+    copies = np.where(np.abs(copies - np.round(copies)) <= 1e-9, np.round(copies), copies).astype(float)
     low = np.floor(copies + 1e-9)
     rows = np.flatnonzero((np.abs(copies - np.round(copies)) > 1e-9) & (size > 0))
     words = np.append(np.cumsum(size[rows][::-1])[::-1], 0)
     still = -1
     for place, i in enumerate(rows):
         if still >= 0 and size[i] * 2 < size[still]:
-            drawn = low[still] + (draws[still] * 8191 % 1 < copies[still] - low[still])
-            gained = (drawn - copies[still]) * size[still]
-            copies[still], still = drawn, -1
-            rest = rows[place:]
-            copies[rest] = np.clip(copies[rest] - gained / words[place], low[rest], low[rest] + 1)
+            rest, room = rows[place:], words[place]
+            part, share = copies[rest] - low[rest], copies[still] - low[still]
+            wanted = float(part @ size[rest])
+            extra = takes_extra(share, size[still], wanted, room, draws[still] * 8191 % 1)
+            now = min(max(wanted + (share - extra) * size[still], 0.0), room)
+            copies[still], still = low[still] + extra, -1
+            if now in (0.0, room):
+                copies[rest] = low[rest] + (now > 0)
+                return copies
+            copies[rest] = low[rest] + (part * now / wanted if now < wanted else
+                                        1 - (1 - part) * (room - now) / (room - wanted))
         if still < 0:
             still = i
             continue
@@ -89,10 +109,31 @@ def settle(size: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarra
     return copies
 
 
+def _in_order(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The rows, long documents first, and their draws from 0 to 1."""
+    rows = rows.sort_values(["size", "draw", "id", "row"], ascending=[False, True, True, True], ignore_index=True)
+    return rows, (rows["draw"].to_numpy(np.int64) >> 11 & (1 << 52) - 1) / float(1 << 52)
+
+
+def _draw_long(rows: pd.DataFrame) -> pd.DataFrame:
+    """Draw a source's long documents one by one against all its other words."""
+    rows, draws = _in_order(rows)
+    ratio = rows["copies"].iloc[0]
+    low = np.floor(ratio + 1e-9)
+    share = max(ratio - low, 0.0)
+    room = float(rows["source_size"].iloc[0] - rows["size"].sum())
+    wanted, copies = share * room, []
+    for size, draw in zip(rows["size"].tolist(), draws):
+        extra = share > 1e-9 and takes_extra(share, size, wanted, room, draw)
+        wanted += (share - extra) * size
+        copies.append(low + extra)
+    rows["copies"] = copies
+    return rows
+
+
 def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     """Settle one block, long documents first, so that a short one is left open."""
-    block = block.sort_values(["size", "draw", "id", "row"], ascending=[False, True, True, True], ignore_index=True)
-    draws = (block["draw"].to_numpy(np.int64) >> 11 & (1 << 52) - 1) / float(1 << 52)
+    block, draws = _in_order(block)
     block["copies"] = settle(block["size"].to_numpy(float), block["copies"].to_numpy(), draws)
     return block
 
@@ -127,6 +168,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     most_blocks = -(-(targets.agg(F.max("rows")).first()[0] or 1) // block_rows)
     whole = (F.col("copies") == F.floor("copies")) | (F.col("size") == 0)
     done = None
+    if most_blocks > 1:
+        block_words = F.col("source_size") / F.ceil(F.col("rows") / block_rows)
+        is_long = (F.col("rows") > block_rows) & (F.col("size") > block_words * LONG_PART)
+        counted = open_rows.join(F.broadcast(targets.select("name", "rows")), F.col("source").eqNullSafe(F.col("name")))
+        done = cut_lineage(counted.where(is_long).select(open_rows.columns)
+                           .groupBy("source").applyInPandas(_draw_long, open_rows.schema))
+        taken = done.groupBy(F.col("source").alias("of")).agg(
+            F.sum(F.col("size") * F.col("copies")).alias("taken"), F.sum("size").alias("long_size"))
+        low = F.floor(F.col("copies") + 1e-9)
+        rest = F.try_divide(F.col("target") - F.col("taken"), F.col("source_size") - F.col("long_size"))
+        open_rows = (counted.where(~is_long).join(F.broadcast(taken), F.col("source").eqNullSafe(F.col("of")), "left")
+                     .withColumn("copies", F.when(F.col("of").isNull() & F.col("taken").isNull(), F.col("copies"))
+                                 .otherwise(F.least(F.greatest(rest, low), low + 1)))
+                     .select(open_rows.columns))
     while True:
         level = cut_lineage(open_rows.groupBy("source", "block").applyInPandas(_settle_block, open_rows.schema))
         if most_blocks == 1:

@@ -134,6 +134,19 @@ def test_mix_reaches_its_targets(spark, texts):
     assert mixing.repeat_to_targets(many).count() == mixing.mix(many).agg(F.sum("copies")).first()[0]
 
 
+def test_one_long_document_does_not_miss_the_target(spark):
+    size = np.array([10_000.0] + [100.0] * 10)
+    for draw in (0.0, 0.3, 0.6, 0.9):
+        copies = mixing.settle(size, np.full(11, 1.1), np.full(11, draw / 8191))
+        assert abs(size @ np.round(copies) - 12_100) <= 100
+    # Longer than its block, but not than its source.
+    rows = documents(spark, ["w " * 5000] + ["w " * (10 + i % 9) for i in range(2000)], "ab").withColumn(
+        "source", F.when(F.col("doc_id") < 1200, "a").otherwise("b"))
+    found = mixing.mix(rows, block_rows=40).join(rows.select("doc_id", "source"), "doc_id").groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == 2 and all(abs(r.taken - r.target) <= 20 for r in found)
+
+
 def test_quality_measures_and_verdicts(spark, texts):
     junk = [" ".join(w + "***" for w in t.split()) for t in texts[5:15]] + ["same old words " * 40]
     rows = rows_of(quality.judge(documents(spark, texts + junk)))
