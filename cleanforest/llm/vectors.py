@@ -4,13 +4,15 @@ Centroids learned from a bounded sample head the lists.  A vector near a border
 is filed in several lists; a graph over the centroids, small enough to sit in
 memory, finds them.  A query visits every list whose centroid is at most a ratio
 farther than the nearest one, and the ratio is set on the sample so that few
-neighbours are missed: clustered data need few lists, scattered data many.
+neighbours are missed: clustered data need few lists, scattered data many.  Where
+the nearest lists hold too few vectors, the ratio counts from the list that
+completes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -52,11 +54,17 @@ def balanced_centroids(x: np.ndarray, lists: int, rounds: int = 12) -> np.ndarra
 
 @dataclass
 class CentroidGraph:
-    """Centroids, each linked with its nearest ones, and how far queries look."""
+    """Centroids, each linked with its nearest ones, and how far queries look.
+
+    ``sizes`` counts every vector once, in its nearest list; a query looks as far
+    as it takes to meet ``least`` of them.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
     ratio: float = 1.2
+    sizes: np.ndarray | None = None
+    least: int = 0
 
     def search(self, x: np.ndarray, ratio: float) -> np.ndarray:
         """Distances to the centroids found, others infinite.
@@ -92,7 +100,14 @@ class CentroidGraph:
     def visit(self, x: np.ndarray) -> list[np.ndarray]:
         """The lists that each query searches."""
         found = self.search(x, self.ratio)
-        return [np.flatnonzero(row <= self.ratio * row.min() + 1e-12) for row in found]
+        reach = found.min(1)
+        if self.sizes is not None:
+            short = np.flatnonzero(self.sizes[found.argmin(1)] < self.least)
+            found[short] = distances(x[short], self.centroids)
+            order = np.argsort(found[short], axis=1, kind="stable")
+            last = (np.cumsum(self.sizes[order], axis=1) < self.least).sum(1).clip(max=len(self.sizes) - 1)
+            reach[short] = found[short, order[np.arange(len(short)), last]]
+        return [np.flatnonzero(row <= self.ratio * far + 1e-12) for row, far in zip(found, reach)]
 
 
 def fit_graph(sample: np.ndarray, lists: int, k: int) -> CentroidGraph:
@@ -170,21 +185,27 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     count = kinds.count()
     sample = np.stack(kinds.select("kind", "vector").orderBy("kind").limit(SAMPLE_ROWS).toPandas()["vector"]).astype(float)
     lists = int(np.clip(round(count / list_rows), 1, min(MOST_LISTS, len(sample))))
-    graph = spark.sparkContext.broadcast(fit_graph(sample, lists, k))
+    graph = fit_graph(sample, lists, k)
+
+    def assign(graph: CentroidGraph, method: str):
+        shared = spark.sparkContext.broadcast(graph)
 
-    def assign(method: str):
         @F.pandas_udf("array<int>")
         def run(batch: pd.Series) -> pd.Series:
             out = []
             for start in range(0, len(batch), 1000):
-                out += getattr(graph.value, method)(np.stack(batch.iloc[start:start + 1000]).astype(float))
+                out += getattr(shared.value, method)(np.stack(batch.iloc[start:start + 1000]).astype(float))
             return pd.Series(out)
         return run
 
     queries = rows.where("asked").select("id", "vector", F.xxhash64("vector").alias("query"))
-    filed = cut_lineage(kinds.select("ids", "vector", "kind", F.explode(assign("file")("vector")).alias("list")))
+    filed = cut_lineage(kinds.select("ids", "vector", "kind", F.posexplode(assign(graph, "file")("vector")).alias("place", "list")))
+    sizes = np.zeros(lists, np.int64)
+    for row in filed.where("place = 0").groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    graph = replace(graph, sizes=sizes, least=k + 1)
     visits = cut_lineage(queries.groupBy("query").agg(F.first("vector").alias("vector"))
-                         .select("query", "vector", F.explode(assign("visit")("vector")).alias("list")))
+                         .select("query", "vector", F.explode(assign(graph, "visit")("vector")).alias("list")))
     # Long lists and much-visited ones are dealt over a grid of cells; one row per list.
     grid = (filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("across"))
             .join(visits.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("down")), "list"))

@@ -243,6 +243,15 @@ def test_denied_and_quoted_abuse_is_told_from_direct():
         assert {k for k, v in zip(toxicity.CLAUSES, grammar.clauses(text)) if v > 0} == kinds
 
 
+def test_remote_vectors_find_as_many_neighbours(spark):
+    draw = np.random.default_rng(8)
+    x = np.concatenate([c + draw.normal(size=(150, 8)) * 0.1 for c in draw.normal(size=(8, 8)) * 5])
+    x[0], x[300:303] = 1000.0, x[300:303] - 700.0  # an outlier and a small remote cluster
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.nearest(frame, F.col("vec_id") % 100 == 0, list_rows=20).toPandas()
+    assert (found.groupby("query_id").size() == 10).all() and found["query_id"].nunique() == 12
+
+
 @pytest.mark.parametrize("job, column, least", [(languages.document_languages, "lang", 0.97),
                                                 (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, mid_dir, job, column, least):
