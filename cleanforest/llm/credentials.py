@@ -26,6 +26,7 @@ KINDS = {
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])"
              r"([A-Za-z0-9+/_-]{24,})")
 COMMON_OWNERS = 3
+COMMON_REPOS = 10
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
@@ -70,28 +71,30 @@ def scan(docs: DataFrame, id_col: str, text_col: str, repo: Column, owner: Colum
             .select("id", "repo", "owner", "base", "more"))
 
 
-def judge_values(scanned: DataFrame, common_owners: int = COMMON_OWNERS) -> DataFrame:
+def judge_values(scanned: DataFrame, common_owners: int = COMMON_OWNERS,
+                 common_repos: int = COMMON_REPOS) -> DataFrame:
     """One row per distinct value: its hash, repositories, owners and ``example``,
-    true where at least ``common_owners`` owners share it.
+    true where at least ``common_owners`` owners or ``common_repos`` repositories
+    share it.
 
-    Counts are built from distinct (value, repository, owner) rows, combined
-    before the shuffle, so a value copied into a third of all rows stays cheap.
+    Counts are exact.  Spark deals them by value and repository or owner first,
+    so a value copied into a third of all rows stays cheap.
     """
     values = (scanned.select("repo", "owner", F.explode(F.concat("base", "more")).alias("span"))
-              .select(F.xxhash64("span.value").alias("value_hash"), "repo", "owner").distinct())
+              .select(F.xxhash64("span.value").alias("value_hash"), "repo", "owner"))
     return (values.groupBy("value_hash")
-            .agg(F.approx_count_distinct("repo").alias("repos"),
-                 F.approx_count_distinct("owner").alias("owners"))
-            .withColumn("example", F.col("owners") >= common_owners))
+            .agg(F.count_distinct("repo").alias("repos"),
+                 F.count_distinct("owner").alias("owners"))
+            .withColumn("example", (F.col("owners") >= common_owners) | (F.col("repos") >= common_repos)))
 
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      repo: Column | None = None, owner: Column | None = None,
-                     common_owners: int = COMMON_OWNERS) -> DataFrame:
+                     common_owners: int = COMMON_OWNERS, common_repos: int = COMMON_REPOS) -> DataFrame:
     """Columns (id, base, spans) for every document.
 
     ``base`` holds the spans of the three patterns; ``spans`` adds candidates
-    that belong to few owners, each with ``example`` telling whether its value is
+    that few owners and repositories share, each with ``example`` telling whether its value is
     a widely copied example.  Null and empty texts have no spans.  Rows with a
     repeated or null id keep their own spans.
     """
@@ -99,7 +102,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     owner = F.lit(None) if owner is None else owner
     scanned = cut_lineage(scan(docs, id_col, text_col, repo, owner)
                           .withColumn("row", F.monotonically_increasing_id()))
-    verdicts = judge_values(scanned, common_owners)
+    verdicts = judge_values(scanned, common_owners, common_repos)
     spans = (scanned.where(F.size("base") + F.size("more") > 0)
              .select("row", F.explode(F.concat("base", "more")).alias("span"))
              .withColumn("value_hash", F.xxhash64("span.value"))

@@ -103,6 +103,14 @@ def test_a_value_of_many_owners_is_an_example(spark):
     assert [s.kind for s in found[9].spans] == ["token"] and not found[0].spans
 
 
+def test_a_value_of_many_repositories_is_an_example(spark):
+    # Made-up keys: one in many documents of a single owner, one in two of them.
+    rows = [(i, "key AbCdEf0123456789AbCdEf0123", "en", "owner", "", 0) for i in range(30)]
+    rows += [(i, "key ZbCdEf0123456789AbCdEf0129", "en", "owner", "", 0) for i in (40, 41)]
+    found = rows_of(credentials.find_credentials(spark.createDataFrame(rows, SCHEMA), owner=F.col("source")))
+    assert not found[0].spans and [s.kind for s in found[40].spans] == ["token"]
+
+
 def test_pieces_match_the_library(spark):
     import sentencepiece
 
