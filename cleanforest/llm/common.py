@@ -48,3 +48,19 @@ def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> D
     return (rows.join(sizes, label).where(draw * F.col(total) < F.lit(float(per_class << 42)))
             .withColumn(rank, F.row_number().over(order))
             .where(F.col(rank) <= per_class).select(rows.columns))
+
+
+SMALL_BYTES = 64 << 20
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_small_side(table: DataFrame, most: int = SMALL_BYTES) -> DataFrame:
+    """A stored table marked for broadcast if its files are small; else joins shuffle it."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(size) <= most else table
