@@ -46,10 +46,22 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("tokens")))
 
 
-def visit(part: Column) -> Column:
-    """One part as it stands in the prompt; an unknown type reads as text."""
+def visit(parts: Column) -> Column:
+    """All parts as they stand in the prompt; an unknown type reads as text.
+
+    Neighbouring texts are joined before they are escaped, so that no control
+    string can be put together from several parts.
+    """
     marks = F.create_map(*[F.lit(x) for pair in PLACEHOLDERS.items() for x in pair])
-    return F.coalesce(F.element_at(marks, part["type"]), escape(F.coalesce(part["text"], F.lit(""))))
+
+    def add(state: Column, part: Column) -> Column:
+        mark = F.element_at(marks, part["type"])
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(mark.isNull(), F.struct(state["done"].alias("done"), text.alias("text"))).otherwise(
+            F.struct(F.concat(state["done"], escape(state["text"]), mark).alias("done"), F.lit("").alias("text")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, add, lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def format_turns(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -62,7 +74,7 @@ def format_turns(messages: DataFrame, conv_col: str = "conv_id", turn_col: str =
     ``attachments`` lists (type, ref, tokens) in placeholder order.  Null parts and
     texts are empty; a null role reads as an empty one.
     """
-    content = F.array_join(F.transform(F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>")), visit), "")
+    content = visit(F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>")))
     head = F.concat(F.lit(TURN_START), escape(F.coalesce(F.col(role_col), F.lit(""))), F.lit(ROLE_END))
     files = F.filter(F.col(parts_col), lambda p: p["type"].isin(*PLACEHOLDERS))
     learned = F.coalesce(F.col(role_col) == "assistant", F.lit(False))
