@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
-from ..session import ship_package
+from ..session import ship_package, stored
 
 NEIGHBOUR_SCHEMA = "_rk long, _c int, _dist double, _dk long, _v double"
 
@@ -180,7 +180,7 @@ def knn_impute_capped(df: DataFrame, key: str, features: Sequence[str], n_neighb
         if m is None or not s:
             continue
         proj = proj + F.lit(float(w)) * F.coalesce((F.col(n) - F.lit(m)) / F.lit(s), F.lit(0.0))
-    placed = staged.select("*", proj.alias("_p")).persist()
+    placed = stored(staged.select("*", proj.alias("_p")))
     n = placed.count()
     blocks = max(1, math.ceil(n / max_donors))
     if blocks > 1:

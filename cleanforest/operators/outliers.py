@@ -13,6 +13,7 @@ from ..functions.columns import col, nan_to_null
 from ..functions.quantiles import exact_quantiles
 from .isoforest import IsolationForestModel, fit_isolation_forest
 
+INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 Fences = dict[str, tuple[float | None, float | None, float | None, float | None]]
 
 
@@ -59,9 +60,17 @@ def inside_fences(fences: Fences, types: dict[str, str]):
     whole numbers, which Parquet scans can use to skip row groups; a comparison
     with a double would cast the column first.
     """
+    for c, (_q1, _q3, lo, hi) in fences.items():
+        if lo is not None and types.get(c) in INTEGER_BITS:
+            most = (1 << INTEGER_BITS[types[c]] - 1) - 1
+            if lo > most or hi < -most - 1:  # fences from other data that no value of this type can meet
+                types = {**types, c: "double"}
+
     def limits(c: str, lo: float, hi: float):
-        if types.get(c) in ("tinyint", "smallint", "int", "bigint"):
-            return F.lit(math.ceil(lo)).cast(types[c]), F.lit(math.floor(hi)).cast(types[c])
+        if types.get(c) in INTEGER_BITS:
+            most = (1 << INTEGER_BITS[types[c]] - 1) - 1
+            fit = lambda v: F.lit(min(max(v, -most - 1), most)).cast(types[c])
+            return fit(math.ceil(lo)), fit(math.floor(hi))
         return F.lit(lo), F.lit(hi)
 
     conds = [col(c).isNull() | col(c).between(*limits(c, lo, hi))

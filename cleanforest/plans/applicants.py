@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import col, nan_to_null
 from ..operators import clean, impute, knn, iterative, outliers, profile, split, transform
+from ..session import stored
 from ..sources.tables import read_table
 
 KEY = "application_id"
@@ -171,7 +172,7 @@ def yeo_johnson_lambdas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skew_yeo_johnson(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _numeric_frame(spark, base_dir).persist()
+    df = stored(_numeric_frame(spark, base_dir))
     fitted = transform.fit_yeo_johnson_scaler(df, NUMERIC)
     return df.select(col(KEY), *[transform.yeo_johnson_scaled_expr(col(c), *fitted[c]).alias(c)
                                  for c in NUMERIC])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import nan_to_null
 from ..operators import clean, outliers, profile
 from ..operators.isoforest import fit_isolation_forest
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources.csv_io import read_csv, write_csv
 from ..sources.tables import read_table
 
@@ -139,13 +139,13 @@ def clean_roles(df: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def clean_manifest_with_iqr(df: DataFrame) -> DataFrame:
-    cleaned = clean_manifest(df).persist()
+    cleaned = stored(clean_manifest(df))
     fences = outliers.iqr_fences(cleaned, numeric_features(cleaned))
     return cleaned.where(outliers.inside_fences(fences, dict(cleaned.dtypes)))
 
 
 def clean_manifest_with_isolation(df: DataFrame, seed: int = 42) -> DataFrame:
-    cleaned = clean_manifest(df).persist()
+    cleaned = stored(clean_manifest(df))
     return outliers.isolation_filter(cleaned, numeric_features(cleaned), seed=seed)
 
 
@@ -188,7 +188,7 @@ def export_clean_manifest(spark: SparkSession, base_dir: str, out_path: str
                           ) -> tuple[DataFrame, ExportReport]:
     """Clean the manifest the standard way and write it as headered CSV at ``out_path``."""
     raw = load_manifest(spark, base_dir)
-    cleaned = clean_manifest(raw).persist()
+    cleaned = stored(clean_manifest(raw))
     write_csv(cleaned, out_path)
     report = ExportReport(raw.count(), len(raw.columns), cleaned.count(), len(cleaned.columns),
                           out_path)
@@ -221,14 +221,13 @@ def cleaned_class_survival(spark: SparkSession, base_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows removed by each cleaning stage, from one pass per stage boundary."""
     raw = load_manifest(spark, base_dir)
-    distinct = clean.drop_duplicates(nan_to_null(clean.drop_columns(raw, MANIFEST_DROP))).persist()
+    distinct = clean.drop_duplicates(nan_to_null(clean.drop_columns(raw, MANIFEST_DROP)))
     stage = distinct.agg(F.count(F.lit(1)).alias("n_distinct"),
                          F.count_if(F.col(TARGET).isNull()).alias("n_unlabelled")).collect()[0]
     rows_in = raw.count()
     kept = clean_manifest_with_iqr(raw).count()
     labelled = stage["n_distinct"] - stage["n_unlabelled"]
     row = (rows_in, rows_in - stage["n_distinct"], stage["n_unlabelled"], labelled - kept, kept)
-    distinct.unpersist()
     return spark.createDataFrame([row], "rows_in bigint, duplicates_removed bigint, "
                                         "missing_target_removed bigint, outliers_removed bigint, "
                                         "rows_out bigint")
@@ -242,7 +241,7 @@ def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 def isolation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = clean_manifest(load_manifest(spark, base_dir))
     cols = numeric_features(cleaned)
-    complete = outliers.complete_cases(cleaned, cols).persist()
+    complete = stored(outliers.complete_cases(cleaned, cols))
     model = fit_isolation_forest(complete, cols, n_trees=100, seed=42)
     if model is None:
         return complete.select("passenger_id", "fare", "age", F.lit(None).cast("double").alias("score"))

@@ -125,7 +125,7 @@ def _all_labelled_preprocessing(spark: SparkSession, base_dir: str) -> tuple[Dat
     if key in MEMO:
         return MEMO[key]
     rows, formats = labelled_current(spark, base_dir)
-    rows = rows.persist()
+    rows = cut_lineage(rows)
     numeric, categorical = split_roles(rows, target=TARGET)
     pre = fit_preprocessing(rows, numeric, categorical, PreprocessOptions(), target=TARGET, labels=[0, 1])
     MEMO[key] = (rows, pre, formats)

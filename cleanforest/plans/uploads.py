@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_part_columns
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources import uploads as up
+from ..sources.csv_io import csv_field
 from ..sources.tables import read_table
 
 # Columns dropped before cleaning, matched ignoring case.
@@ -18,7 +19,7 @@ DEFAULT_TARGET = "survived"
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed = up.parsed_lines(read_table(spark, base_dir, "csv_lines")).persist()
+    parsed = stored(up.parsed_lines(read_table(spark, base_dir, "csv_lines")), "upload-lines")
     return parsed, up.classify_lines(parsed)
 
 
@@ -26,8 +27,8 @@ def ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Parse every upload, write typed cells (partitioned by upload) and the
     quarantined lines, and return the inferred schemas."""
     parsed, classified = _parsed(spark, base_dir)
-    cell_rows = up.cells(classified).persist()
-    types = up.column_types(cell_rows).persist()
+    cell_rows = up.cells(classified)
+    types = stored(up.column_types(cell_rows), "upload-types")
     typed = cell_rows.join(types.select("upload_id", "position", "spark_type"), ["upload_id", "position"])
     typed.select(
         "upload_id", "line_no", "position", "column_name", "spark_type",
@@ -83,7 +84,7 @@ def clean_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
     write one headered CSV folder per upload and report the counts."""
     parsed, classified = _parsed(spark, base_dir)
     cell_rows = up.cells(classified)
-    types = up.column_types(cell_rows).select("upload_id", "position", "spark_type").persist()
+    types = stored(up.column_types(cell_rows).select("upload_id", "position", "spark_type"), "upload-types")
     heads = up.headers(parsed)
     kept_names = F.filter(F.col("names"), lambda n: ~F.lower(n).isin(*UPLOAD_DROP))
     layout = heads.select("upload_id", F.col("names"), kept_names.alias("kept"))
@@ -106,7 +107,7 @@ def clean_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
                 .agg(F.min("line_no").alias("line_no"), F.first("target").alias("target"),
                      F.first("cells").alias("cells")))
     target_value = F.try_element_at(F.filter("cells", lambda c: c["column_name"] == F.col("target")), F.lit(1))["v"]
-    labelled = distinct.where(target_value.isNotNull()).persist()
+    labelled = stored(distinct.where(target_value.isNotNull()), "upload-rows")
     counts = (distinct.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_distinct"))
               .join(labelled.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows_out")), "upload_id", "left"))
 
@@ -159,15 +160,15 @@ def _write_clean_csv(labelled: DataFrame, dates: DataFrame, layout: DataFrame, o
     line = plain.groupBy("upload_id", "_row").agg(
         F.sort_array(F.collect_list(F.struct("i", "v", "parts"))).alias("vals"))
     body = line.select("upload_id", F.lit(1).alias("_kind"), "_row", F.concat_ws(",", F.concat(
-        F.transform(F.filter("vals", lambda x: x["parts"].isNull()), lambda x: up.csv_field(x["v"])),
+        F.transform(F.filter("vals", lambda x: x["parts"].isNull()), lambda x: csv_field(x["v"])),
         F.flatten(F.transform(F.filter("vals", lambda x: x["parts"].isNotNull()),
                               lambda x: F.transform(x["parts"], lambda p: F.coalesce(p, F.lit(""))))))).alias("value"))
     date_names = dates.groupBy("upload_id").agg(F.sort_array(F.collect_list("column_name")).alias("dnames"))
     dnames = F.coalesce(F.col("dnames"), F.array().cast("array<string>"))
-    plain_names = F.transform(F.filter("kept", lambda n: ~F.array_contains(dnames, n)), up.csv_field)
+    plain_names = F.transform(F.filter("kept", lambda n: ~F.array_contains(dnames, n)), csv_field)
     part_names = F.flatten(F.transform(
         F.filter("kept", lambda n: F.array_contains(dnames, n)),
-        lambda n: F.array(*[up.csv_field(F.concat(n, F.lit(f"_{p}"))) for p in ("year", "month", "day")])))
+        lambda n: F.array(*[csv_field(F.concat(n, F.lit(f"_{p}"))) for p in ("year", "month", "day")])))
     head = layout.join(date_names, "upload_id", "left").select(
         "upload_id", F.lit(0).alias("_kind"), F.lit(0).cast("long").alias("_row"),
         F.concat_ws(",", F.concat(plain_names, part_names)).alias("value"))

@@ -77,6 +77,18 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str = "stage"):
+    """``df`` written to the shared folder as Parquet and read again.
+
+    For rows that are used several times: the copy outlives lost executors, and
+    unlike a cached table it never answers another query in place of the files
+    that it was made from.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_KEY = "cleanforest.shippedPackage"
 
 

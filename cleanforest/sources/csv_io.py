@@ -1,29 +1,22 @@
 """CSV in and out.
 
-Writing keeps text byte for byte: padded strings stay padded (both
-white-space trimming options are off), inner quotes are doubled, and NULL is
-an empty field while the empty string is written as ``""``.
+Writing keeps text byte for byte: padded strings are quoted, inner quotes are
+doubled, and NULL is an empty field while the empty string is written as ``""``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import col
+
 # Text the pandas CSV reader treats as missing, listed as written.
 MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                   "nan", "null")
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,9 +28,37 @@ CSV_READ_OPTIONS = {
 }
 
 
+def csv_field(value: Column) -> Column:
+    """One CSV field: NULL is empty; text with commas, quotes, line breaks or
+    surrounding spaces is quoted with inner quotes doubled."""
+    needs = value.rlike('[,"\r\n]') | value.rlike("^\\s|\\s$") | (value == "")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
+    return F.when(value.isNull(), F.lit("")).when(needs, quoted).otherwise(value)
+
+
+def _csv_text(f: T.StructField) -> Column:
+    """A column's values as text that reads back as the same values."""
+    if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        zone = "XXX" if isinstance(f.dataType, T.TimestampType) else ""
+        return F.date_format(col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" + zone)
+    return col(f.name).cast("string")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered UTF-8 CSV without an index column, one part file per task."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Headered UTF-8 CSV without an index column, one part file per task.
+
+    Every part starts with the header.  Text is quoted where a reader might
+    change it otherwise: padded or empty text too.
+    """
+    names = [F.lit(n) for n in df.columns]
+    fields = [F.coalesce(csv_field(_csv_text(f)), F.lit("")) for f in df.schema.fields]
+    header = F.concat_ws(",", *[csv_field(n) for n in names])
+    line = F.concat_ws(",", *fields)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.range(1).select(header.alias("value"))
+    lines.write.mode(mode).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -59,8 +80,6 @@ def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) ->
     double), and a projection casts.  ``multi_line`` allows quoted line
     breaks, at the cost of reading each file in one task.
     """
-    from pyspark.sql import functions as F
-
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("inferSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import DATE_FORMATS, matches_format
 from .csv_io import BOOLEAN_TEXT, DECIMAL_SHAPE, INTEGER_SHAPE, MISSING_TOKENS
 
-# Splits on commas followed by an even number of double quotes up to the end of the line.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: one in quotes, up to the next comma, or plain text in
+# which quotes mean nothing.  It never steps back, so a line costs as much as it is long.
+FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def unquote(field: Column) -> Column:
@@ -35,7 +36,7 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.transform(F.split(line, FIELD_SPLIT), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD)), unquote)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -134,11 +135,3 @@ def typed_value(value: Column, spark_type: Column) -> Column:
             .when(spark_type == "double", F.expr("try_cast(trim(value) AS DOUBLE)").cast("string"))
             .when(spark_type == "boolean", F.lower(value))
             .otherwise(value))
-
-
-def csv_field(value: Column) -> Column:
-    """One CSV field: NULL is empty; text with commas, quotes, line breaks or
-    surrounding spaces is quoted with inner quotes doubled."""
-    needs = value.rlike('[,"\r\n]') | value.rlike("^\\s|\\s$") | (value == "")
-    quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
-    return F.when(value.isNull(), F.lit("")).when(needs, quoted).otherwise(value)
