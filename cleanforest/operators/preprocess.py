@@ -179,6 +179,44 @@ def feature_columns(s: dict, df: DataFrame, names: Sequence[str] | None = None)
     return staged.select(*[col(c) for c in df.columns], *[e.alias(n) for e, n in zip(exprs, names)])
 
 
+def fit_imputation(train: DataFrame, numeric: Sequence[str], options: PreprocessOptions, key: str | None,
+                   donor_path: str | None) -> dict:
+    """What fills missing numbers: means or medians, regressions, or a donor table."""
+    s: dict = {"numeric": list(numeric), "imputation": options.imputation}
+    means = impute.fit_means(train, numeric)
+    if options.imputation == "Median":
+        s["num_fill"] = impute.fit_medians(train, numeric)
+    else:
+        s["num_fill"] = means
+    if options.imputation == "Iterative":
+        s["iterative"] = iterative.fit_iterative_imputer(train, numeric).to_json()
+    if options.imputation == "KNN":
+        if key is None or donor_path is None:
+            raise ValueError("nearest-neighbour imputation needs a row key and a donor table path")
+        train.select(col(key), *[col(c).cast("double").alias(c) for c in numeric]) \
+            .write.mode("overwrite").parquet(donor_path)
+        s["knn"] = {"donors": donor_path, "key": key, "n_neighbors": options.n_neighbors}
+    return s
+
+
+def forest_rows(train: DataFrame, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                options: PreprocessOptions, key: str, donor_path: str) -> DataFrame:
+    """``rows`` with columns ``numeric`` and ``text``: arrays of the features with missing
+    values filled from ``train``, as tree models over text values take them.
+
+    Steps that keep the order of numbers (standardising, Yeo-Johnson) change no split
+    and are left out; log1p is applied, as it makes all negative numbers equal.
+    """
+    s = fit_imputation(train, numeric, options, key, donor_path)
+    fills = impute.fit_modes(train, categorical)
+    number = transform.log1p_expr if options.skew == "Log1p" else lambda x: x
+    return _numeric_block(s, rows).select(
+        *[col(c) for c in rows.columns],
+        F.array(*[number(F.col(f"_n{i}")) for i in range(len(numeric))]).cast("array<double>").alias("numeric"),
+        F.array(*[F.coalesce(col(c).cast("string"), F.lit(fills.get(c)), F.lit("")) for c in categorical])
+        .cast("array<string>").alias("text"))
+
+
 def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                       options: PreprocessOptions, target: str | None = None,
                       labels: Sequence | None = None, key: str | None = None,
@@ -193,19 +231,7 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Seq
     s: dict = {"numeric": numeric, "categorical": categorical, "imputation": options.imputation,
                "skew": options.skew, "encoding": options.encoding, "target": target,
                "labels": list(labels) if labels is not None else None}
-    means = impute.fit_means(train, numeric)
-    if options.imputation == "Median":
-        s["num_fill"] = impute.fit_medians(train, numeric)
-    else:
-        s["num_fill"] = means
-    if options.imputation == "Iterative":
-        s["iterative"] = iterative.fit_iterative_imputer(train, numeric).to_json()
-    if options.imputation == "KNN":
-        if key is None or donor_path is None:
-            raise ValueError("nearest-neighbour imputation needs a row key and a donor table path")
-        train.select(col(key), *[col(c).cast("double").alias(c) for c in numeric]) \
-            .write.mode("overwrite").parquet(donor_path)
-        s["knn"] = {"donors": donor_path, "key": key, "n_neighbors": options.n_neighbors}
+    s |= fit_imputation(train, numeric, options, key, donor_path)
     # Statistics after imputation (and skew correction) come from the imputed training rows.
     s["scale"] = {c: [0.0, 1.0] for c in numeric}
     s["yj"] = {}
