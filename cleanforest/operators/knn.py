@@ -6,12 +6,12 @@ missing cell of column c the donors are the rows with c present; the fill is
 the mean of the ``k`` nearest donors' c (ties by smaller key), fewer when
 fewer donors exist, and the column mean when no donor shares a feature.
 
-Exact search (:func:`knn_impute`) is a blocked nested loop: only rows with a
-missing cell are receivers; receivers and donors are hashed into blocks, each
-(receiver block, donor block) pair meets in one ``cogroup`` task, and a task
-emits only its local ``k`` best donors per receiver and column, never the
-pairs.  A final window keeps the global ``k`` best.  Work is quadratic but
-memory per task is bounded by the block sizes.
+Exact search (:func:`knn_impute`) skips most donors.  They lie in blocks of near
+rows that miss the same features, so a block's bounds tell how near its donors can
+be at best, whatever features a receiver misses itself.  A receiver first asks the
+nearest blocks that hold ``k`` donors, then only blocks that may hold a nearer one
+than the k-th found.  A task emits only its local ``k`` best donors per receiver
+and column, never the pairs; a final window keeps the global ``k`` best.
 
 :func:`knn_impute_capped` bounds the work: rows are ordered along a seeded
 random projection of the standardised features, cut into blocks of about
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import col
 from ..session import ship_package, stored
 
+# Rows that shape the donor blocks, rows of a block in one task, and the most halvings (65,536 cells).
+SHAPE_ROWS, TASK_ROWS, MOST_SPLITS = 20_000, 20_000, 16
 NEIGHBOUR_SCHEMA = "_rk long, _c int, _dist double, _dk long, _v double"
 
 
@@ -60,25 +63,19 @@ def _local_neighbours(recv: pd.DataFrame, donors: pd.DataFrame, names: list[str]
         with np.errstate(divide="ignore", invalid="ignore"):
             dist = np.where(m > 0, np.sqrt(d / np.maximum(m, 1) * sq), np.nan)
         for ci in fill_idx:
-            need = np.isnan(a[:, ci])
-            if not need.any():
+            need, able = np.flatnonzero(np.isnan(a[:, ci])), np.flatnonzero(present_d[:, ci])
+            if not len(need) or not len(able):
                 continue
-            usable = present_d[:, ci]
-            for row in np.flatnonzero(need):
-                dr = dist[row]
-                ok = usable & ~np.isnan(dr)
-                if not ok.any():
-                    continue
-                cand = np.flatnonzero(ok)
-                dc = dr[cand]
-                if cand.size > k:
-                    kth = np.partition(dc, k - 1)[k - 1]
-                    keep = dc <= kth
-                    cand, dc = cand[keep], dc[keep]
-                order = np.lexsort((dk[cand], dc))[:k]
-                sel = cand[order]
-                out.append(pd.DataFrame({"_rk": rk[start + row], "_c": ci, "_dist": dc[order],
-                                         "_dk": dk[sel], "_v": xd[sel, ci]}))
+            far = np.where(np.isnan(dist), np.inf, dist)[np.ix_(need, able)]
+            most = np.partition(far, k - 1, axis=1)[:, k - 1] if len(able) > k else np.full(len(need), np.inf)
+            row, donor = np.nonzero((far <= most[:, None]) & np.isfinite(far))
+            order = np.lexsort((dk[able[donor]], far[row, donor], row))
+            row, donor = row[order], donor[order]
+            # Ties at the last place go to the smaller keys.
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, donor = row[kept], donor[kept]
+            out.append(pd.DataFrame({"_rk": rk[start + need[row]], "_c": ci, "_dist": far[row, donor],
+                                     "_dk": dk[able[donor]], "_v": xd[able[donor], ci]}))
     if not out:
         return empty
     res = pd.concat(out, ignore_index=True)
@@ -119,9 +116,122 @@ def _prepare(df: DataFrame, key: str, features: Sequence[str]) -> tuple[DataFram
     return staged, names
 
 
+@dataclass
+class DonorBlocks:
+    """Donors in blocks of near rows that miss the same features, with each block's bounds.
+
+    ``low`` and ``high`` are NaN where the block's donors miss the feature.
+    """
+
+    ids: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    sizes: np.ndarray
+
+    def least_distances(self, x: np.ndarray) -> np.ndarray:
+        """No donor of a block (column) is nearer to a receiver (row) than this."""
+        out = np.empty((len(x), len(self.ids)))
+        step = max(1, 4_000_000 // max(self.low.size, 1))
+        for start in range(0, len(x), step):
+            a = x[start:start + step, None, :]
+            gap = np.maximum(np.maximum(self.low - a, a - self.high), 0)
+            shared = (~np.isnan(gap)).sum(2)
+            far = np.sqrt(x.shape[1] / np.maximum(shared, 1) * np.nansum(gap * gap, axis=2))
+            out[start:start + step] = np.where(shared > 0, far, np.inf)
+        return out
+
+    def nearest(self, x: np.ndarray, fill: Sequence[int], k: int) -> np.ndarray:
+        """Which blocks each receiver asks first: for every missing cell the nearest
+        ones that together hold ``k`` donors."""
+        least = self.least_distances(x)
+        chosen = np.zeros(least.shape, bool)
+        for c in fill:
+            rows = np.flatnonzero(np.isnan(x[:, c]))
+            able = np.flatnonzero(~np.isnan(self.low[:, c]))
+            if not len(rows) or not len(able):
+                continue
+            order = np.argsort(least[np.ix_(rows, able)], axis=1, kind="stable")
+            before = np.cumsum(self.sizes[able][order], axis=1) - self.sizes[able][order]
+            row, place = np.nonzero(before < k)
+            chosen[rows[row], able[order[row, place]]] = True
+        return chosen & np.isfinite(least)
+
+    def within(self, x: np.ndarray, fill: Sequence[int], limits: np.ndarray) -> np.ndarray:
+        """Which blocks may hold a donor at most as far as the receiver's limit for a missing cell."""
+        least = self.least_distances(x) * (1 - 1e-9)
+        chosen = np.zeros(least.shape, bool)
+        for c in fill:
+            chosen |= np.isnan(x[:, c])[:, None] & ~np.isnan(self.low[:, c]) & (least <= limits[:, c, None])
+        return chosen & np.isfinite(least)
+
+
+def _cell_tree(sample: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per level, each cell's split feature and value: the median of the widest feature."""
+    levels, cell = [], np.zeros(len(sample), int)
+    for level in range(depth):
+        feature, cut = np.zeros(1 << level, int), np.zeros(1 << level)
+        for c in range(1 << level):
+            own = sample[cell == c]
+            if len(own):
+                feature[c] = (own.max(0) - own.min(0)).argmax()
+                cut[c] = np.median(own[:, feature[c]])
+        levels.append((feature, cut))
+        cell = cell * 2 + (sample[np.arange(len(sample)), feature[cell]] > cut[cell])
+    return levels
+
+
+def _donor_blocks(donors: DataFrame, names: list[str], count: int, rows_per_block: int) -> tuple[DataFrame, DonorBlocks]:
+    """Donors with their block, and the blocks' bounds.
+
+    A bounded sample shapes the blocks; the bounds come from all donors.
+    """
+    depth = min(max(math.ceil(math.log2(max(count / rows_per_block, 1))), 0), MOST_SPLITS)
+    x = donors.select("_key", *names).orderBy(F.xxhash64("_key")).limit(SHAPE_ROWS).toPandas()[names].to_numpy(float)
+    with np.errstate(all="ignore"):
+        middle = np.array([np.median(c[~np.isnan(c)]) if (~np.isnan(c)).any() else 0.0 for c in x.T])
+    levels = _cell_tree(np.where(np.isnan(x), middle, x), depth)
+
+    @F.pandas_udf("long")
+    def place(*columns: pd.Series) -> pd.Series:
+        rows = np.stack([c.to_numpy(float) for c in columns], axis=1)
+        missing = np.isnan(rows)
+        rows = np.where(missing, middle, rows)
+        cell = np.zeros(len(rows), np.int64)
+        for feature, cut in levels:
+            cell = cell * 2 + (rows[np.arange(len(rows)), feature[cell]] > cut[cell])
+        return pd.Series((missing @ (1 << np.arange(rows.shape[1])) << depth) + cell)
+
+    placed = stored(donors.withColumn("_block", place(*names)), "donor-blocks")
+    bounds = placed.groupBy("_block").agg(F.count(F.lit(1)).alias("n"), *[f(n).alias(f"{side}{n}") for n in names
+                                          for side, f in (("lo", F.min), ("hi", F.max))]).toPandas()
+    side = lambda s: bounds[[f"{s}{n}" for n in names]].to_numpy(float)
+    return placed, DonorBlocks(bounds["_block"].to_numpy(), side("lo"), side("hi"), bounds["n"].to_numpy())
+
+
+def _ask(asked: DataFrame, placed: DataFrame, names: list[str], fill: list[int], k: int) -> DataFrame:
+    """Each receiver's ``k`` nearest donors per missing cell within every block it asks.
+
+    Large blocks, and blocks that many ask, are dealt over a grid of tasks.
+    """
+    tiles = (placed.groupBy("_block").agg(F.ceil(F.count(F.lit(1)) / TASK_ROWS).cast("int").alias("_across"))
+             .join(asked.groupBy("_block").agg(F.ceil(F.count(F.lit(1)) / TASK_ROWS).cast("int").alias("_down")), "_block"))
+    tiles = F.broadcast(stored(tiles, "donor-tiles"))
+    held = (placed.join(tiles, "_block").withColumn("_a", F.pmod(F.xxhash64("_key"), "_across").cast("int"))
+            .withColumn("_d", F.explode(F.sequence(F.lit(0), F.col("_down") - 1))))
+    asking = (asked.join(tiles, "_block").withColumn("_d", F.pmod(F.xxhash64("_key"), "_down").cast("int"))
+              .withColumn("_a", F.explode(F.sequence(F.lit(0), F.col("_across") - 1))))
+
+    def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return _local_neighbours(left, right, names, fill, k)
+
+    cell = ["_block", "_a", "_d"]
+    return (asking.select(*cell, "_key", *names).groupBy(*cell)
+            .cogroup(held.select(*cell, "_key", *names).groupBy(*cell)).applyInPandas(pair, NEIGHBOUR_SCHEMA))
+
+
 def knn_impute(df: DataFrame, key: str, features: Sequence[str], n_neighbors: int = 5,
                fill: Sequence[str] | None = None, donors: DataFrame | None = None,
-               receivers_per_block: int = 2_000, donors_per_block: int = 20_000) -> DataFrame:
+               donors_per_block: int = 2_000) -> DataFrame:
     """Exact k-nearest-neighbour imputation of ``fill`` columns (default: all
     ``features``); ``donors`` defaults to ``df`` itself (fitting and filling
     the same rows).  ``key`` must identify a row."""
@@ -136,25 +246,36 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], n_neighbors: in
     missing = F.lit(False)
     for i in fill_idx:
         missing = missing | F.col(names[i]).isNull()
-    recv = staged.where(missing)
-    n_recv, n_don = recv.count(), dstaged.count()
-    if n_recv == 0 or n_don == 0:
+    recv = stored(staged.where(missing), "receivers")
+    dstaged = stored(dstaged, "donors")
+    count = dstaged.count()
+    if recv.isEmpty() or not count:
         return _finish(df, key, features, spark.createDataFrame([], NEIGHBOUR_SCHEMA), n_neighbors, donors)
-    br = max(1, math.ceil(n_recv / receivers_per_block))
-    bd = max(1, math.ceil(n_don / donors_per_block))
-    r_blocks = recv.select("*", F.pmod(F.xxhash64("_key", F.lit("r")), F.lit(br)).alias("_rb"),
-                           F.explode(F.sequence(F.lit(0), F.lit(bd - 1))).alias("_db"))
-    d_blocks = dstaged.select("*", F.pmod(F.xxhash64("_key", F.lit("d")), F.lit(bd)).alias("_db"),
-                              F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("_rb"))
+    placed, blocks = _donor_blocks(dstaged, names, count, donors_per_block)
+    shared = spark.sparkContext.broadcast(blocks)
     k = n_neighbors
 
-    def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _local_neighbours(left, right, names, fill_idx, k)
+    def choose(further: bool):
+        @F.pandas_udf("array<long>")
+        def run(*columns: pd.Series) -> pd.Series:
+            all_columns = [c.to_numpy(float) for c in columns]
+            x, found = np.stack(all_columns[:len(names)], axis=1), shared.value
+            chosen = found.nearest(x, fill_idx, k)
+            if further:
+                limits = np.stack(all_columns[len(names):], axis=1)
+                chosen = found.within(x, fill_idx, np.where(np.isnan(limits), np.inf, limits)) & ~chosen
+            return pd.Series([found.ids[row] for row in chosen])
+        return run
 
-    neighbours = (r_blocks.groupBy("_rb", "_db")
-                  .cogroup(d_blocks.groupBy("_rb", "_db"))
-                  .applyInPandas(pair, NEIGHBOUR_SCHEMA))
-    return _finish(df, key, features, neighbours, k, donors)
+    near = stored(_ask(recv.select("*", F.explode(choose(False)(*names)).alias("_block")), placed, names, fill_idx, k),
+                  "near-donors")
+    # The k-th donor found so far limits how far a receiver still has to look.
+    limits = (near.groupBy("_rk", "_c").agg(F.when(F.count(F.lit(1)) >= k, F.try_element_at(
+        F.sort_array(F.collect_list("_dist")), F.lit(k))).alias("_far"))
+        .groupBy("_rk").agg(*[F.max(F.when(F.col("_c") == i, F.col("_far"))).alias(f"_l{i}") for i in range(len(names))]))
+    open_ = recv.join(limits, recv["_key"] == limits["_rk"], "left")
+    rest = open_.select("_key", *names, F.explode(choose(True)(*names, *[f"_l{i}" for i in range(len(names))])).alias("_block"))
+    return _finish(df, key, features, near.unionByName(_ask(stored(rest, "further-blocks"), placed, names, fill_idx, k)), k, donors)
 
 
 def knn_impute_capped(df: DataFrame, key: str, features: Sequence[str], n_neighbors: int = 5,

@@ -1,7 +1,7 @@
 """Evaluation metrics maintained while hold-out predictions are logged.
 
-The stream drops exact copies with a watermarked de-duplication on
-(run_id, row_key) — copies share their logging time — and each micro-batch
+The stream drops exact copies, which share (run_id, row_key), however late they
+are logged, and each micro-batch
 adds its (run, label, prediction, score) counts as its own partition of a
 counts table, overwriting that partition if the batch is replayed.  Metrics
 are read from the summed counts, so restarts never double count.
@@ -14,17 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import evaluate as ev
-from .manifest_streams import event_time, read_stream
+from .manifest_streams import first_of_its_kind, read_stream
 
 BY = ["run_id"]
 
 
 def start_metrics(spark: SparkSession, source: str, schema: T.StructType, counts_path: str,
-                  checkpoint: str, dedupe_delay: str = "30 days"):
-    raw = read_stream(spark, source, schema)
-    rows = (raw.select("*", event_time("logged_at"))
-            .withWatermark("_event", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["run_id", "row_key"]))
+                  checkpoint: str):
+    rows = first_of_its_kind(read_stream(spark, source, schema), ["run_id", "row_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("run_id", "label", "prediction", "score").agg(F.count(F.lit(1)).alias("n"))

@@ -82,7 +82,7 @@ def test_knn_matches_brute_force(spark):
     rows = [(i, *[None if math.isnan(v) else float(v) for v in r]) for i, r in enumerate(data)]
     df = spark.createDataFrame(rows, "k long, a double, b double, c double, d double")
     got = {r.k: [r.a, r.b, r.c, r.d] for r in
-           knn.knn_impute(df, "k", ["a", "b", "c", "d"], receivers_per_block=7, donors_per_block=30).collect()}
+           knn.knn_impute(df, "k", ["a", "b", "c", "d"], donors_per_block=30).collect()}
     d = data.shape[1]
     for i in range(len(data)):
         for c in range(d):
