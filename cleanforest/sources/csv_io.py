@@ -71,18 +71,33 @@ INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _spanning_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The files' records as text columns, named by the header."""
+    from .csv_records import csv_records
+    from .uploads import split_fields
+
+    records = csv_records(spark, path)
+    header = records.where("first").orderBy("file").select(split_fields(F.col("record")).alias("names")).first()
+    names = header["names"] if header else []
+    fields = records.where("not first").select(split_fields(F.col("record")).alias("f"))
+    return fields.select(*[F.try_element_at("f", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
+
+
 def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headered CSV files and type each column the way an upload is typed.
 
     Every field is read as text; the missing-value tokens become NULL; one
     aggregation then picks, per column, the first of bigint, double, boolean
     and string that all present values parse as (an all-missing column is
-    double), and a projection casts.  ``multi_line`` allows quoted line
-    breaks, at the cost of reading each file in one task.
+    double), and a projection casts.  ``multi_line`` allows line breaks within
+    quotes; many tasks still share a file, for a second pass over it.
     """
-    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("inferSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))
+    if multi_line:
+        raw = _spanning_rows(spark, path)
+    else:
+        raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+               .option("inferSchema", "false").csv(path))
     names = raw.columns
     cleaned = raw.select(*[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None))
                            .otherwise(F.col(f"`{c}`")).alias(c) for c in names])
