@@ -32,9 +32,9 @@ EXACT_DRAW = 1000
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """How one model's forest is grown."""
+    """How one model's forest is grown; 0 classes stand for as many as its labels show."""
 
-    classes: int
+    classes: int = 0
     one_hot: bool = True
     variance_threshold: float = 0.0
     trees: int = 300
@@ -47,21 +47,31 @@ class Encoded:
     """Rows as whole-number codes, fitted on the training rows.
 
     Numbers (and ordinal text) become bins in their order, one-hot text the place
-    of its value.  ``first`` is the number of a column's first feature.
+    of its value.  Missing numbers take the training mean, missing text the most
+    frequent training value, ties to the smaller.  ``first`` is the number of a
+    column's first feature, ``values`` has each feature's text value, if it asks for one.
     """
 
     def __init__(self, numeric: np.ndarray, text: np.ndarray, train: np.ndarray, spec: ForestSpec):
-        columns, self.onehot, self.sizes, variances = [], [], [], []
+        columns, self.onehot, self.sizes, variances, self.values, self.cuts = [], [], [], [], [], []
         for x in numeric.T:
             fit = x[train]
-            values = np.unique(fit[~np.isnan(fit)])
+            known = fit[~np.isnan(fit)]
+            x = np.where(np.isnan(x), known.mean() if len(known) else 0.0, x)
+            values = np.unique(x[train])
             cuts = values[:-1] if len(values) <= MAX_BINS else np.unique(
-                np.quantile(fit[~np.isnan(fit)], np.arange(1, MAX_BINS) / MAX_BINS, method="lower"))
+                np.quantile(x[train], np.arange(1, MAX_BINS) / MAX_BINS, method="lower"))
+            self.cuts.append(cuts)
+            self.values.append(None)
             columns.append(np.searchsorted(cuts, x))  # bin b holds values up to cut b
             self._add(False, len(cuts) + 1)
             # Numbers are standardised before features are judged: the variance is 1, or 0 if constant.
             variances.append([float(len(values) > 1)])
         for x in text.T:
+            missing = pd.isna(x)
+            if missing.any():
+                found, often = np.unique(x[train & ~missing].astype(str), return_counts=True)
+                x = np.where(missing, found[often.argmax()] if len(found) else "", x)
             known, codes = np.unique(x[train].astype(str), return_inverse=True)
             place = np.searchsorted(known, x.astype(str)).clip(max=len(known) - 1)
             place = np.where(known[place] == x.astype(str), place, -1)
@@ -69,12 +79,14 @@ class Encoded:
                 share = np.bincount(codes, minlength=len(known)) / max(len(codes), 1)
                 columns.append(place)
                 self._add(True, len(known))
+                self.values += known.tolist()
                 variances.append(share * (1 - share))
             else:
                 cuts = np.unique(np.quantile(codes, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")) \
                     if len(known) > MAX_BINS else np.arange(len(known) - 1)
                 columns.append(np.searchsorted(cuts, place))
                 self._add(False, len(cuts) + 1)
+                self.values.append(None)
                 variances.append([codes.var()])
         self.codes = np.stack(columns, axis=1) if columns else np.zeros((len(train), 0), int)
         widths = [s if hot else 1 for hot, s in zip(self.onehot, self.sizes)]
@@ -112,6 +124,37 @@ class Trees:
         return node
 
 
+    def dependence(self, codes: np.ndarray, onehot: np.ndarray, column: int, bins: int, trees: int) -> np.ndarray:
+        """Class shares summed over rows and trees with ``column`` set to each of its bins.
+
+        Rows walk down with the column left open: where it is split on, they go both
+        ways.  A leaf then counts for the bins that its path allows.
+        """
+        low, high = np.zeros(len(self.column), int), np.full(len(self.column), bins)
+        at = np.arange(trees)
+        while len(at := at[self.column[at] >= 0]):
+            left, own, cut = self.left[at], self.column[at] == column, self.code[at] + 1
+            low[left], high[left] = low[at], np.where(own, np.minimum(high[at], cut), high[at])
+            low[left + 1], high[left + 1] = np.where(own, np.maximum(low[at], cut), low[at]), high[at]
+            at = np.concatenate([left, left + 1])
+        node, row = np.repeat(np.arange(trees), len(codes)), np.tile(np.arange(len(codes)), trees)
+        reached = np.zeros(len(self.column))
+        while len(node):
+            asked = self.column[node]
+            reached += np.bincount(node[asked < 0], minlength=len(reached))
+            node, row, asked = node[asked >= 0], row[asked >= 0], asked[asked >= 0]
+            value, cut = codes[row, asked], self.code[node]
+            right = ~np.where(onehot[asked], value == cut, value <= cut)
+            both = asked == column
+            node = np.concatenate([self.left[node] + np.where(both, 0, right), self.left[node[both]] + 1])
+            row = np.concatenate([row, row[both]])
+        change = np.zeros((bins + 1, self.share.shape[1]))
+        leaves = np.flatnonzero(reached)
+        np.add.at(change, low[leaves], reached[leaves, None] * self.share[leaves])
+        np.subtract.at(change, high[leaves], reached[leaves, None] * self.share[leaves])
+        return change.cumsum(0)[:bins]
+
+
 def _gini(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Sum of squared class counts over their total: the higher, the purer."""
     return (counts * counts).sum(-1) / np.maximum(total, 1e-9)
@@ -143,9 +186,10 @@ def grow(data: Encoded, rows: np.ndarray, labels: np.ndarray, spec: ForestSpec,
                 if hot:
                     asked = np.flatnonzero(open_[node])
                     value = columns[c][at[asked]]
-                    asked = asked[(value >= 0) & drawn[node[asked], first + value]]
+                    asked, value = asked[value >= 0], value[value >= 0]
+                    asked = asked[drawn(node[asked], first + value)]
                 else:
-                    asked = np.flatnonzero((drawn[:, first] & open_)[node])
+                    asked = np.flatnonzero((drawn(np.arange(count), first) & open_)[node])
                 if not len(asked):
                     continue
                 cell, place = _cells(node[asked] * bins + columns[c][at[asked]], count * bins)
@@ -195,13 +239,20 @@ def _cells(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(seen), (np.cumsum(seen) - 1)[keys]
 
 
-def _draw(rng: np.random.Generator, nodes: int, allowed: np.ndarray, wanted: int) -> np.ndarray:
-    """The features that each node may split on, without replacement."""
-    draw = rng.random((nodes, len(allowed)), dtype=np.float32)
-    draw[:, ~allowed] = 2
-    if len(allowed) > EXACT_DRAW:
-        return draw < wanted / allowed.sum()
-    return draw <= np.partition(draw, wanted - 1, axis=1)[:, wanted - 1:wanted]
+def _draw(rng: np.random.Generator, nodes: int, allowed: np.ndarray, wanted: int) -> Callable:
+    """Which features a node may split on: a function of nodes and features."""
+    if len(allowed) <= EXACT_DRAW:
+        draw = rng.random((nodes, len(allowed)), dtype=np.float32)
+        draw[:, ~allowed] = 2
+        chosen = draw <= np.partition(draw, wanted - 1, axis=1)[:, wanted - 1:wanted]
+        return lambda node, feature: chosen[node, feature]
+    salt, limit = rng.integers(1 << 62, dtype=np.uint64), np.uint64(wanted / allowed.sum() * (1 << 32))
+
+    def drawn(node: np.ndarray, feature: np.ndarray | int) -> np.ndarray:
+        x = np.asarray(node, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(feature, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        x = (x ^ salt ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        return allowed[feature] & (x >> np.uint64(32) < limit)
+    return drawn
 
 
 def tree_blocks(rows_per_model: Column, trees: int) -> Column:
@@ -213,15 +264,17 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).groupBy("model", "block")
 
 
-def _unpack(frame: pd.DataFrame, spec: ForestSpec) -> tuple[pd.DataFrame, Encoded, np.ndarray, np.ndarray, list[int]]:
+def _unpack(frame: pd.DataFrame, spec: ForestSpec
+            ) -> tuple[ForestSpec, pd.DataFrame, Encoded, np.ndarray, np.ndarray, list[int]]:
     """A block's rows in the order of their keys, encoded, and the numbers of its trees."""
+    spec = replace(spec, classes=spec.classes or int(frame["label"].max()) + 1)
     frame = frame.sort_values("key", ignore_index=True)
     held = frame["is_test"].to_numpy(bool)
     numeric = np.stack(frame["numeric"]).astype(float)
     text = np.stack([np.asarray(t, object) for t in frame["text"]]).reshape(len(frame), -1)
     data = Encoded(numeric.reshape(len(frame), -1), text, ~held, spec)
     own = range(int(frame["block"][0]), spec.trees, int(frame["blocks"][0]))
-    return frame, data, np.flatnonzero(~held), frame["label"].to_numpy(int), list(own)
+    return spec, frame, data, np.flatnonzero(~held), frame["label"].to_numpy(int), list(own)
 
 
 def _portions(trees: list[int], rows: int) -> list[list[int]]:
@@ -230,19 +283,23 @@ def _portions(trees: list[int], rows: int) -> list[list[int]]:
 
 
 def importances(rows: DataFrame, spec_of: Callable[[int], ForestSpec]) -> DataFrame:
-    """Columns (model, feature, importance): mean impurity decrease of every feature
-    that is still in use, over all trees of each model."""
+    """Columns (model, feature, column, value, importance): impurity decrease of every
+    feature that is still in use, summed over all trees of each model.
+
+    ``column`` counts the numeric columns, then the text columns, from 0; ``value`` is
+    the text that a one-hot feature asks for.
+    """
     ship_package(rows.sparkSession)
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        spec = spec_of(int(frame["model"][0]))
-        frame, data, train, labels, own = _unpack(frame, spec)
+        spec, frame, data, train, labels, own = _unpack(frame, spec_of(int(frame["model"][0])))
         total = sum(grow(data, train, labels, spec, part).importance for part in _portions(own, len(train)))
         used = np.flatnonzero(data.allowed)
-        return pd.DataFrame({"model": frame["model"][0], "feature": used, "importance": (total + np.zeros(len(data.allowed)))[used]})
+        return pd.DataFrame({"model": frame["model"][0], "feature": used, "column": np.searchsorted(data.first, used, "right") - 1,
+                             "value": [data.values[f] for f in used], "importance": (total + np.zeros(len(data.allowed)))[used]})
 
-    return (_blocks(rows).applyInPandas(run, "model long, feature int, importance double")
-            .groupBy("model", "feature").agg(F.sum("importance").alias("importance")))
+    return (_blocks(rows).applyInPandas(run, "model long, feature int, column int, value string, importance double")
+            .groupBy("model", "feature", "column", "value").agg(F.sum("importance").alias("importance")))
 
 
 def predictions(rows: DataFrame, spec_of: Callable[[int], ForestSpec]) -> DataFrame:
@@ -251,8 +308,7 @@ def predictions(rows: DataFrame, spec_of: Callable[[int], ForestSpec]) -> DataFr
     ship_package(rows.sparkSession)
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        spec = spec_of(int(frame["model"][0]))
-        frame, data, train, labels, own = _unpack(frame, spec)
+        spec, frame, data, train, labels, own = _unpack(frame, spec_of(int(frame["model"][0])))
         test = frame.index[frame["is_test"]]
         codes, hot, votes = data.codes[test], np.asarray(data.onehot, bool), np.zeros((len(test), spec.classes))
         for part in _portions(own, len(train)):
@@ -272,6 +328,41 @@ def predictions(rows: DataFrame, spec_of: Callable[[int], ForestSpec]) -> DataFr
         F.transform("votes", lambda v: v["vote"] / total).alias("shares"))
 
 
+def grid_values(x: np.ndarray) -> np.ndarray:
+    """A feature's distinct values, or 100 even steps between its 5th and 95th percentile."""
+    x = np.sort(x[~np.isnan(x)])
+    values = np.unique(x)
+    if len(values) < 100:
+        return values
+    places = [min(max(len(x) * p + 0.4 + 0.2 * p, 1), len(x)) for p in (0.05, 0.95)]
+    return np.linspace(*np.interp(places, np.arange(1, len(x) + 1), x), 100)
+
+
+def dependence(rows: DataFrame, spec_of: Callable[[int], ForestSpec]) -> DataFrame:
+    """Columns (model, column, point, grid_value, class, average): each class's mean
+    probability over the training rows with one number set to each value of its grid.
+
+    ``rows`` also has ``asked``: the places, from 0, of the numeric columns to vary.
+    """
+    ship_package(rows.sparkSession)
+    names = ["model", "column", "point", "grid_value", "class", "total"]
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        spec, frame, data, train, labels, own = _unpack(frame, spec_of(int(frame["model"][0])))
+        hot, codes = np.asarray(data.onehot, bool), data.codes[train]
+        grids = {int(c): grid_values(np.array([r[c] for r in frame["numeric"]], float)) for c in frame["asked"][0]}
+        sums = {c: np.zeros((data.sizes[c], spec.classes)) for c in grids}
+        for part in _portions(own, len(train)):
+            grown = grow(data, train, labels, spec, part)
+            for c in grids:
+                sums[c] += grown.dependence(codes, hot, c, data.sizes[c], len(part))
+        return pd.DataFrame([(frame["model"][0], c, p + 1, g, k, v / spec.trees / len(train)) for c, grid in grids.items()
+                             for p, g in enumerate(grid) for k, v in enumerate(sums[c][np.searchsorted(data.cuts[c], g)])], columns=names)
+
+    return (_blocks(rows).applyInPandas(run, "model long, column int, point int, grid_value double, class int, total double")
+            .groupBy(*names[:-1]).agg(F.sum("total").alias("average")))
+
+
 def eliminate(rows: DataFrame, specs: dict[int, ForestSpec], keep: dict[int, int]) -> dict[int, ForestSpec]:
     """One step of recursive elimination for every model: without its least important
     feature, the earliest among equals.  Models with ``keep`` features left stay as they are."""

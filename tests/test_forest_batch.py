@@ -26,7 +26,7 @@ def test_the_first_split_is_the_best_one(classes, monkeypatch):
     labels = ((numeric[:, 1] > 4) + (text[:, 0] == "q") * (classes - 1)).clip(max=classes - 1).astype(int)
     spec = fb.ForestSpec(classes, max_depth=1)
     data = fb.Encoded(numeric, text, np.ones(200, bool), spec)
-    monkeypatch.setattr(fb, "_draw", lambda rng, nodes, allowed, wanted: np.ones((nodes, len(allowed)), bool))
+    monkeypatch.setattr(fb, "_draw", lambda *_: lambda node, feature: np.ones(len(node), bool))
     for tree in range(5):
         grown = fb.grow(data, np.arange(200), labels, spec, [tree])
         at = np.random.default_rng((spec.seed, tree)).integers(0, 200, 200)
@@ -46,6 +46,23 @@ def test_unbounded_trees_learn_their_rows_by_heart():
     assert (grown.share[leaves].argmax(1) == labels[drawn]).all()
 
 
+def test_dependence_equals_forcing_each_value():
+    draw = np.random.default_rng(6)
+    numeric = draw.integers(0, 20, (150, 2)).astype(float)
+    text = draw.choice(list("ab"), (150, 1)).astype(object)
+    labels = ((numeric[:, 0] > 9) ^ (text[:, 0] == "a")).astype(int)
+    spec = fb.ForestSpec(2)
+    data = fb.Encoded(numeric, text, np.ones(150, bool), spec)
+    grown = fb.grow(data, np.arange(150), labels, spec, [0, 1, 2])
+    hot = np.asarray(data.onehot)
+    for column in (0, 1):
+        got = grown.dependence(data.codes, hot, column, data.sizes[column], 3)
+        for value in range(data.sizes[column]):
+            forced = data.codes.copy()
+            forced[:, column] = value
+            assert np.allclose(got[value], sum(grown.share[grown.leaves(forced, hot, t)].sum(0) for t in range(3)))
+
+
 def _rows(spark, models=(3, 8)):
     draw = np.random.default_rng(2)
     rows = []
