@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,70 +71,88 @@ def yeo_johnson_expr(c: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -10.0, hi: float = 10.0,
-                    points: int = 41, tol: float = 1e-4) -> dict[str, float]:
-    """Maximum-likelihood lambda per column, all columns at once.
+def _power_and_slope(u: Column, power: float, most: float) -> tuple[Column, Column]:
+    """``(exp(power u) - 1) / power`` and its derivative by ``power``, for 0 <= u <= ``most``.
 
-    Each pass evaluates the log-likelihood on a grid of lambdas for every
-    column: values are unpivoted to (column, x), each is paired with its
-    column's grid by a narrow ``explode``, and one grouped aggregation gives
-    the population variance of psi per (column, lambda).  The grid then
-    narrows around each column's best point until its step is below
-    ``tol``.  Candidates with zero or non-finite variance are discarded; a
-    constant column gets lambda 1.
+    Both are divided by ``exp(power most)`` where that would overflow.
+    """
+    t = F.lit(power) * u
+    if abs(power) * most < 0.01:  # the first terms of both series
+        return u * (1 + t * (0.5 + t * (1 / 6 + t / 24))), u * u * (0.5 + t * (1 / 3 + t * (0.125 + t / 30)))
+    if power * most > 600:
+        grown, one = F.exp(t - power * most), math.exp(max(-power * most, -745.0))
+        value = (grown - one) / power
+        return value, (u * grown - value) / power
+    value = F.expm1(t) / power
+    return value, (u * F.exp(t) - value) / power
+
+
+def _likelihood_slopes(df: DataFrame, lambdas: dict[str, float], facts: dict[str, tuple]) -> dict[str, float | None]:
+    """The log-likelihood's derivative at each column's lambda, in one aggregation."""
+    values, terms = [], []
+    for i, (c, lam) in enumerate(lambdas.items()):
+        _n, _s, up, down = facts[c]
+        x = col(c).cast("double")
+        above, above_slope = _power_and_slope(F.log1p(F.greatest(x, F.lit(0.0))), lam, up)
+        below, below_slope = _power_and_slope(F.log1p(F.greatest(-x, F.lit(0.0))), 2.0 - lam, down)
+        # Where one side was scaled down, the other is too.
+        over = [max(p * m, 0.0) if p * m > 600 else 0.0 for p, m in ((lam, up), (2.0 - lam, down))]
+        scale = [math.exp(max(own - max(over), -745.0)) for own in over]
+        psi = F.when(x >= 0, above * scale[0]).when(x < 0, -below * scale[1])
+        slope = F.when(x >= 0, above_slope * scale[0]).when(x < 0, below_slope * scale[1])
+        values += [psi.alias(f"p{i}"), slope.alias(f"d{i}")]
+        terms += [F.covar_pop(f"p{i}", f"d{i}").alias(f"c{i}"), F.var_pop(f"p{i}").alias(f"v{i}")]
+    row = df.select(*values).agg(*terms).first()
+    out = {}
+    for i, c in enumerate(lambdas):
+        cov, var = row[f"c{i}"], row[f"v{i}"]
+        usable = var is not None and cov is not None and math.isfinite(var) and math.isfinite(cov) and var > 0
+        out[c] = facts[c][1] - facts[c][0] * cov / var if usable else None
+    return out
+
+
+def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], tol: float = 1e-7) -> dict[str, float]:
+    """Maximum-likelihood lambda per column, all columns at once and without a range.
+
+    The likelihood's derivative is one aggregation over the rows.  From lambda 1 on,
+    steps double until it changes sign; then regula falsi closes in on its root.  A
+    constant column gets lambda 1, as does one without values.
     """
     cols = list(cols)
     if not cols:
         return {}
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("c"), col(c).cast("double").alias("x")) for i, c in enumerate(cols)
-    ])).alias("e")).select("e.c", "e.x").where(F.col("x").isNotNull())
-    base = {r["c"]: r for r in long.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
-        F.var_pop("x").alias("v")).collect()}
-    result: dict[str, float] = {}
-    active: dict[int, tuple[float, float]] = {}
-    for i, c in enumerate(cols):
-        r = base.get(i)
-        if r is None or r["v"] is None or r["v"] == 0.0:
-            result[c] = 1.0
-        else:
-            active[i] = (lo, hi)
-    x = F.col("x")
-    lam = F.col("lam")
-    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
-    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x)).otherwise(
-        -(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam))
-    psi = F.when(x >= 0, pos).otherwise(neg)
-    while active:
-        grids = {i: np.linspace(a, b, points) for i, (a, b) in active.items()}
-        grid_of = F.lit(None).cast("array<double>")
-        for i, g in grids.items():
-            grid_of = F.when(F.col("c") == i, F.array(*[F.lit(float(v)) for v in g])).otherwise(grid_of)
-        evaluated = (long.where(F.col("c").isin(list(grids)))
-                     .select("c", "x", F.posexplode(grid_of).alias("j", "lam"))
-                     .groupBy("c", "j").agg(F.var_pop(psi).alias("var")).collect())
-        var_of = {(r["c"], r["j"]): r["var"] for r in evaluated}
-        nxt: dict[int, tuple[float, float]] = {}
-        for i, g in grids.items():
-            n, s = base[i]["n"], base[i]["s"]
-            best, best_ll = None, -math.inf
-            for j, lam_v in enumerate(g):
-                var = var_of.get((i, j))
-                if var is None or not math.isfinite(var) or var <= 0.0:
-                    continue
-                ll = -n / 2.0 * math.log(var) + (lam_v - 1.0) * s
-                if ll > best_ll:
-                    best, best_ll = float(lam_v), ll
-            step = (g[-1] - g[0]) / (points - 1)
-            if best is None:
-                result[cols[i]] = 1.0
-            elif step < tol:
-                result[cols[i]] = best
+    x = {c: col(c).cast("double") for c in cols}
+    row = df.agg(*[e for i, c in enumerate(cols) for e in (
+        F.count(x[c]).alias(f"n{i}"), F.sum(F.signum(x[c]) * F.log1p(F.abs(x[c]))).alias(f"s{i}"),
+        F.max(x[c]).alias(f"hi{i}"), F.min(x[c]).alias(f"lo{i}"))]).first()
+    facts = {c: (row[f"n{i}"], row[f"s{i}"], math.log1p(max(row[f"hi{i}"], 0.0)), math.log1p(max(-row[f"lo{i}"], 0.0)))
+             for i, c in enumerate(cols) if row[f"n{i}"] and row[f"hi{i}"] > row[f"lo{i}"]}
+    result = {c: 1.0 for c in cols}
+    if not facts:
+        return result
+    first = _likelihood_slopes(df, {c: 1.0 for c in facts}, facts)
+    ends = {c: [(1.0, v)] for c, v in first.items() if v}
+    step = 1.0
+    while widening := {c: e[-1][0] + math.copysign(step, e[0][1]) for c, e in ends.items() if e[-1][1] * e[0][1] > 0}:
+        for c, slope in _likelihood_slopes(df, widening, facts).items():
+            if slope is None:  # the values can no longer be told apart: there is no maximum
+                result[c] = ends.pop(c)[-1][0]
+            else:
+                ends[c] = [ends[c][0], *ends[c][-1:], (widening[c], slope)]
+        step *= 2
+    # Regula falsi; the end that stays twice counts half (the Illinois rule).
+    brackets = {c: sorted(e[-2:]) for c, e in ends.items()}
+    while brackets:
+        tries = {c: b - fb * (b - a) / (fb - fa) for c, ((a, fa), (b, fb)) in brackets.items()}
+        for c, slope in _likelihood_slopes(df, tries, facts).items():
+            (a, fa), (b, fb) = brackets[c]
+            at, before, result[c] = tries[c], result[c], tries[c]
+            if not slope or abs(at - before) <= tol * max(1.0, abs(at)):
+                del brackets[c]
+            elif slope * fb < 0:
+                brackets[c] = [(at, slope), (b, fb / 2 if before < at else fb)]
             else:
-                nxt[i] = (best - step, best + step)
-        active = nxt
+                brackets[c] = [(a, fa / 2 if before > at else fa), (at, slope)]
     return result
 
 

@@ -4,6 +4,8 @@ files with any layouts is one distributed job."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,31 @@ def upload_clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_uploads(spark, base_dir, scratch_path(spark, "uploads-clean"))
 
 
+@dataclass(frozen=True)
+class CleanedUploads:
+    """All uploads' cleaned rows in long form.
+
+    ``rows`` (upload_id, line_no, target, cells) hold the kept columns' values as text;
+    ``types`` and ``dates`` tell what they are, ``layout`` the kept columns of each upload.
+    """
+
+    rows: DataFrame
+    types: DataFrame
+    dates: DataFrame
+    layout: DataFrame
+    report: DataFrame
+
+
 def clean_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Clean every upload, write one headered CSV folder per upload and report the counts."""
+    cleaned = cleaned_uploads(spark, base_dir)
+    _write_clean_csv(cleaned.rows, cleaned.dates, cleaned.layout, out_dir)
+    return cleaned.report
+
+
+def cleaned_uploads(spark: SparkSession, base_dir: str) -> CleanedUploads:
     """The standard cleaning of every upload at once: drop the fixed columns,
-    distinct rows, drop rows with a missing target, expand date columns;
-    write one headered CSV folder per upload and report the counts."""
+    distinct rows, drop rows with a missing target, find date columns."""
     parsed, classified = _parsed(spark, base_dir)
     cell_rows = up.cells(classified)
     types = stored(up.column_types(cell_rows).select("upload_id", "position", "spark_type"), "upload-types")
@@ -140,8 +163,7 @@ def clean_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
                       F.coalesce("rows_out", F.lit(0)).cast("bigint").alias("rows_out"),
                       (F.size("kept") + 2 * F.coalesce("n_dates", F.lit(0))).cast("int").alias("n_columns_out"),
                       "target"))
-    _write_clean_csv(labelled, dates, layout, out_dir)
-    return report
+    return CleanedUploads(labelled, types, stored(dates, "upload-dates"), layout, report)
 
 
 def _write_clean_csv(labelled: DataFrame, dates: DataFrame, layout: DataFrame, out_dir: str) -> None:
