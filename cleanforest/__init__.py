@@ -14,4 +14,4 @@ The layout:
   running summaries.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
