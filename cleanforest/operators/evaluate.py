@@ -8,8 +8,8 @@ Every metric is derived from two small aggregates computed in one pass:
 Both are tiny next to the rows (groups x classes^2, groups x distinct
 scores), so accuracy, weighted precision / recall / F1, the per-class
 report, the confusion matrix, ROC points and AUC never rescan the
-predictions.  Running totals over scores use a two-level scheme (score
-bins per group, then rows within a bin) so that a group with very many
+predictions.  Running totals over scores use a two-level scheme (ranges of
+equal row count, then rows within a range) so that a group with very many
 distinct scores is not ranked in one task.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BINS = 1024
+from ..functions.ordering import range_parts
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -126,22 +126,21 @@ def score_counts(df: DataFrame, by: Sequence[str], label: str = "label", score:
                  F.sum(F.when(~lab.isin(positive, negative), w).otherwise(0)).cast("long").alias("other")))
 
 
-def _running_by_score(sc: DataFrame, by: Sequence[str], bins: int = SCORE_BINS) -> DataFrame:
-    """Running tp / fp over scores in descending order, per group, plus
-    totals and the previous point, without ranking a whole group in one task."""
-    rng = sc.groupBy(*by).agg(F.max("score").alias("_hi"), F.min("score").alias("_lo"),
-                              F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    width = F.col("_hi") - F.col("_lo")
-    binned = sc.join(rng, list(by)).select(
-        "*", F.when(width > 0, F.least(F.floor((F.col("_hi") - F.col("score")) / width * bins),
-                                       F.lit(bins - 1))).otherwise(F.lit(0)).cast("int").alias("_bin"))
+def running_by_score(sc: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Running tp / fp over scores in descending order, per group, plus totals.
+
+    ``_bin`` numbers ranges of (group, score) that hold about equally many rows,
+    however close together the scores lie, so no task orders a whole group.
+    """
+    binned = range_parts(sc, [*by, F.desc("score")], "_bin")
+    totals = binned.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     bin_tot = binned.groupBy(*by, "_bin").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     wb = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bin_tot.select(*by, "_bin", F.coalesce(F.sum("_bp").over(wb), F.lit(0)).alias("_op"),
                              F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_on"))
     w = Window.partitionBy(*by, "_bin").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return binned.join(offsets, [*by, "_bin"]).select(
+    return binned.join(offsets, [*by, "_bin"]).join(totals, list(by)).select(
         *by, "score", "pos", "neg", "P", "N", "_bin",
         (F.col("_op") + F.sum("pos").over(w)).alias("tps"),
         (F.col("_on") + F.sum("neg").over(w)).alias("fps"))
@@ -154,7 +153,7 @@ def roc_auc(sc: DataFrame, by: Sequence[str]) -> DataFrame:
     either class.  Computed as sum over scores of pos * (negatives below +
     neg / 2), which needs only each score's running negative count.
     """
-    run = _running_by_score(sc, by)
+    run = running_by_score(sc, by)
     below = F.col("N") - F.col("fps")
     return run.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_u"),
@@ -188,7 +187,7 @@ def roc_curve(sc: DataFrame, by: Sequence[str]) -> DataFrame:
     neighbours from the adjacent non-empty bins through a per-bin table, so
     no group is ordered in one task.
     """
-    run = _running_by_score(sc, by)
+    run = running_by_score(sc, by)
     pt = F.struct(F.col("tps").alias("t"), F.col("fps").alias("f"))
     bounds = run.groupBy(*by, "_bin").agg(F.max_by(pt, "score").alias("_first"),
                                           F.min_by(pt, "score").alias("_last"))

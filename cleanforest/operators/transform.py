@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
+from ..functions.ordering import sum_before
 
 
 # ---------------------------------------------------------------- log1p
@@ -233,10 +234,9 @@ def ordinal_join(df: DataFrame, column: str, vocabulary: DataFrame, out_col: str
 
 
 def vocabulary_table(df: DataFrame, column: str) -> DataFrame:
-    """``(value, code)``: distinct non-NULL values with their 0-based rank in code-point order."""
-    from pyspark.sql import Window
-    values = df.select(col(column).cast("string").alias("value")).where(
-        F.col("value").isNotNull()).distinct()
-    # Ranking a de-duplicated vocabulary: one row per distinct value.
-    w = Window.orderBy(F.col("value").cast("binary"))
-    return values.select("value", (F.row_number().over(w) - 1).cast("double").alias("code"))
+    """``(value, code)``: distinct non-NULL values with their 0-based rank in code-point order.
+
+    Ranks are counted range by range, so a column may hold any number of values.
+    """
+    values = df.select(col(column).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
+    return sum_before(values, ["value"], None, "code").withColumn("code", F.col("code").cast("double"))
