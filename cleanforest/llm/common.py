@@ -38,13 +38,14 @@ def fold(key: Column, folds: int = 5) -> Column:
 def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of each label, chosen by a hash of the key.
 
-    Rows are thinned by their hash to about four times that number before they
-    are ranked, so a frequent label never meets in one task.
+    Rows are thinned where they lie, by their hash, to about four times that
+    number. Only those are dealt by label and ranked, so a frequent label never
+    meets in one task. The table of label counts is broadcast if it is small.
     """
     rank, total = fresh(rows, "rank"), fresh(rows, "total")
-    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias(total))
+    sizes = with_small_side(kept_table(rows.groupBy(label).agg(F.count(F.lit(1)).alias(total)), "label-counts"))
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)).cast("double")
-    order = Window.partitionBy(label).orderBy(draw, key)
+    order = Window.partitionBy(label).orderBy(draw, *rows.columns)
     return (rows.join(sizes, label).where(draw * F.col(total) < F.lit(float(per_class << 42)))
             .withColumn(rank, F.row_number().over(order))
             .where(F.col(rank) <= per_class).select(rows.columns))

@@ -104,21 +104,24 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from at most ``sample_rows`` labelled texts, equally many per language.
 
-    Rows without a language or text are no examples.
+    Rows without a language or text are no examples; repeated rows are one.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    names = sorted(r[0] for r in labelled.select(lang_col).distinct().collect())
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+                           ).where("lang is not null and text is not null").withColumn("copy", F.xxhash64("text"))
+    names = sorted(r[0] for r in labelled.select("lang").distinct().collect())
     if not names:
         return LanguageModel({}, [], np.zeros((BUCKETS + 1, 0), np.float32))
-    chosen = sample_per_class(labelled.select(F.col(id_col).alias("chosen_id"), F.col(lang_col).alias("lang")),
-                              "chosen_id", "lang", max(1, sample_rows // len(names))).select("chosen_id")
+    example = ["id", "lang", "copy"]
+    chosen = sample_per_class(labelled.select(example).distinct(), "id", "lang", max(1, sample_rows // len(names))
+                              ).select([F.col(c).alias(f"chosen_{c}") for c in example])
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).astype(np.float16).tobytes())
 
-    rows = (labelled.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen_id"), "left_semi")
-            .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), packed(text_col).alias("x"))
+    same = [F.col(c).eqNullSafe(F.col(f"chosen_{c}")) for c in example]
+    rows = (labelled.join(F.broadcast(chosen), same, "left_semi")
+            .dropDuplicates(example).select("lang", "id", packed("text").alias("x"))
             .toPandas().sort_values(["lang", "id"]))
     x = np.stack([np.frombuffer(b, np.float16) for b in rows["x"]]).astype(np.float32)
     lang = rows["lang"].to_numpy()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.ordering import sum_before
 from ..session import cut_lineage
 from ..sources.tables import read_table
 
@@ -52,10 +53,25 @@ def hilbert_index(df: DataFrame, dims: list[str], bits: int, name: str) -> DataF
     return cells.withColumn(name, index).drop("swap", *axes)
 
 
-def order_number(text: Column) -> Column:
-    """A number that orders strings by their first seven bytes; null comes first."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(text, "utf-8"), 1, 7)), 14, "0"), 16, 10)
-                      .cast("double"), F.lit(-1.0))
+def range_marks(rows: DataFrame, dims: list[str], cells: int) -> dict[str, list]:
+    """For each column, the values after which a new one of ``cells`` ranges of about equal row counts begins.
+
+    Numbers are cut at their quantiles. Texts are compared whole: their distinct
+    values are put in order with the rows that each holds.
+    """
+    texts = [d for d in dims if dict(rows.dtypes)[d] == "string"]
+    numbers = [d for d in dims if d not in texts]
+    shares = [i / cells for i in range(1, cells)]
+    found = rows.agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.percentile_approx(d, shares, 1000).alias(d) for d in numbers]).first()
+    marks = {d: sorted(set(found[d] or [])) for d in numbers}
+    for d in texts:
+        counts = rows.groupBy(F.col(d).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        place = [F.floor(n * cells / found["rows"]) for n in (F.col("before"), F.col("before") + F.col("n"))]
+        # At most one value for each cell comes back.
+        crossed = sum_before(counts, ["value"], "n", "before").where(place[0] < place[1])
+        marks[d] = sorted(r.value for r in crossed.collect())
+    return marks
 
 
 def shard(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,7 +84,7 @@ def shard(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     group is cut like single documents.  Null texts read as empty
     ones.  ``slot`` numbers a shard's rows from 0; repeated ids get their own.
     """
-    dims = dims or {"source": order_number(F.col("source")), "lang": order_number(F.col("lang")),
+    dims = dims or {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")),
                     "length": F.coalesce(F.octet_length(text_col), F.lit(-1)).cast("double")}
     names = [f"dim_{i}" for i in range(len(dims))]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -76,12 +92,12 @@ def shard(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("crc"), F.xxhash64(text, F.octet_length(text)).alias("key"),
         *[c.alias(n) for c, n in zip(dims.values(), names)]))
-    marks = rows.agg(*[F.percentile_approx(n, [i / (1 << bits) for i in range(1, 1 << bits)], 1000).alias(n)
-                       for n in names], F.sum("size").alias("bytes")).first()
-    if marks["bytes"] is None:
+    total = rows.agg(F.sum("size")).first()[0]
+    if total is None:
         return rows.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"),
                            F.lit(0).cast("long").alias("curve"), F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    cells = {n: sum((F.when(F.col(n) > mark, 1).otherwise(0) for mark in sorted(set(marks[n]))), F.lit(0)) for n in names}
+    cells = {n: sum((F.when(F.col(n) > mark, 1).otherwise(0) for mark in marks), F.lit(0))
+             for n, marks in range_marks(rows, names, 1 << bits).items()}
 
     # Equal texts are ordered as one, at the cell of their first document; pieces keep large groups divisible.
     rows = rows.withColumn("piece", F.pmod(F.xxhash64("id", F.lit("piece")), F.lit(PIECES)).cast("int"))
@@ -102,11 +118,11 @@ def shard(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("start", F.col("bytes_before") + F.sum("bytes").over(in_part) - F.col("bytes"))
               .withColumn("row_start", F.col("rows_before") + F.sum("rows").over(in_part) - F.col("rows")))
     starts = summed.groupBy("key").agg(F.min("start").alias("group_start"))
-    whole = F.col("group_bytes") <= whole_share * marks["bytes"]
+    whole = F.col("group_bytes") <= whole_share * total
     middle = F.when(whole, F.col("group_start") + F.col("group_bytes") / 2).otherwise(F.col("start") + F.col("bytes") / 2)
     cut = cut_lineage(summed.join(starts, "key").select(
         "key", "piece", "curve", "row_start",
-        F.least(F.floor(middle * shards / marks["bytes"]), F.lit(shards - 1)).cast("int").alias("shard")))
+        F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int").alias("shard")))
     firsts = cut.groupBy("shard").agg(F.min("row_start").alias("shard_start"))
     in_piece = Window.partitionBy("key", "piece").orderBy("id", "size")
     return (rows.withColumn("place", F.row_number().over(in_piece) - 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cleanforest.llm import (chat, credentials, languages, mixing, pieces, quality, sharding, simhash, toxicity,
                              vectors)
+from cleanforest.llm.common import sample_per_class
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, rank int"
@@ -208,6 +209,16 @@ def test_shards_are_even_and_keep_copies_together(spark, texts):
     assert rows[rows["text_crc32"] == zlib.crc32(b"copy")]["shard"].nunique() == 1
 
 
+def test_text_dimensions_are_cut_at_whole_values(spark):
+    hosts = [f"https://www.{c}.example/" for c in "abcdefgh"]
+    rows = spark.createDataFrame([(hosts[i % 8],) for i in range(800)] + [("https://www.a.example/",)] * 5, "host string")
+    assert sharding.range_marks(rows, ["host"], 4)["host"] == [hosts[i] for i in (1, 3, 5, 7)]
+    docs = spark.createDataFrame([(i, f"text {i:04}", "en", hosts[i % 8]) for i in range(800)],
+                                 "doc_id long, text string, lang string, source string")
+    found = sharding.shard(docs, dims={"source": F.col("source")}).join(docs, "doc_id").toPandas()
+    assert (found.groupby("shard")["source"].nunique() <= 2).all()
+
+
 def test_neighbours_on_the_hilbert_curve_touch(spark):
     cells = spark.range(512).select(*[F.shiftright("id", 3 * k).bitwiseAND(F.lit(7)).alias(f"d{k}") for k in range(3)])
     rows = sorted(sharding.hilbert_index(cells, ["d0", "d1", "d2"], 3, "place").collect(), key=lambda r: r.place)
@@ -268,6 +279,17 @@ def test_held_out_accuracy(spark, mid_dir, job, column, least):
     assert (rows["predicted" if column == "toxic" else "lang_pred"] == rows[column]).mean() >= least
 
 
+def test_language_examples_are_bounded_when_rows_repeat(spark):
+    one, other = "the cat sat on the mat", "el gato se sienta en la alfombra"
+    rows = spark.createDataFrame([(1, one, "en", "x")] * 300 + [(None, other, "es", None)] * 3 + [(2, None, "en", "x")]
+                                 + [(i, f"{one} {i}", "en", "x") for i in range(3, 400)],
+                                 "doc_id long, text string, lang string, chosen_id string")
+    chosen = sample_per_class(rows.select("doc_id", "lang", "text"), "doc_id", "lang", 20)
+    assert {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()} == {"en": 20, "es": 3}
+    model = languages.fit_languages(rows, sample_rows=40)
+    assert model.predict(one)[0] == "en" and model.predict(other)[0] == "es"
+
+
 def test_rows_with_null_or_repeated_ids_are_decided_one_by_one(spark, texts):
     good, junk = texts[5:25], " ".join(w + "***" for w in texts[30].split())
     rows = spark.createDataFrame([(None, t, "en", "a", "x", 0) for t in [*good, good[0], junk]]
