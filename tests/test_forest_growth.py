@@ -8,7 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cleanforest.operators import model as mdl
+from cleanforest.operators import select as sel
 from cleanforest.operators.forest_arrays import forest_arrays
+from cleanforest.operators.forest_growth import binned_rows, grown_importances
 from cleanforest.operators.preprocess import FEATURES_COL, LABEL_INDEX_COL
 
 
@@ -54,3 +56,19 @@ def test_no_copy_of_the_rows_is_kept_for_each_tree(spark):
     done.set()
     watcher.join()
     assert most[0] < 20_000 * 200  # less than a byte
+
+
+def test_importances_of_grown_trees_are_those_of_the_model(spark):
+    rows = table(spark, 3000)
+    model = mdl.fit_forest(rows, ["key"], num_trees=12, max_depth=4)
+    estimator = mdl.forest_estimator(12, 4)
+    binned = binned_rows(rows, ["key"], estimator, mdl.train_partitions(3000))
+    assert grown_importances(binned, estimator, range(4)) == pytest.approx(model.featureImportances.toArray())
+    assert grown_importances(binned, estimator, [1, 3])[[0, 2]].tolist() == [0, 0]
+
+
+def test_elimination_on_long_tables_builds_no_model_in_each_round(spark, monkeypatch):
+    monkeypatch.setattr(sel, "LARGEST_TASK", 0)
+    monkeypatch.setattr(mdl, "fit_forest", None)
+    kept, ranks = sel.recursive_elimination(table(spark, 3000), ["key"], 4, 2, num_trees=12, max_depth=4)
+    assert kept == [0, 1] and [ranks[i] for i in kept] == [1, 1] and sorted(ranks.values()) == [1, 1, 2, 3]
