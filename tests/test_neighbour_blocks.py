@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cleanforest.operators import knn
 
@@ -49,3 +50,9 @@ def test_most_blocks_are_skipped(spark):
     further = blocks.within(asked[:100], [0, 1, 2], far)
     donors = blocks.sizes.sum() * 100
     assert ((first[:100] | further) @ blocks.sizes).sum() < 0.15 * donors
+
+
+def test_capped_search_takes_thousands_of_blocks(spark):
+    rows = spark.range(6000).select("id", (F.col("id") * 1.5).alias("a"), F.when(F.col("id") % 10 > 0, F.col("id") * 2.0).alias("b"))
+    filled = knn.knn_impute_capped(rows, "id", ["a", "b"], max_donors=2).toPandas()
+    assert len(filled) == 6000 and filled["b"].notna().all()
