@@ -1,4 +1,4 @@
-"""The latest records are found without shuffling a column twice."""
+"""Training keeps no cached copy of its rows, and cleaning shuffles no more than it needs."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import io
 
 from pyspark.sql import DataFrame
 
+from cleanforest.operators import clean
 from cleanforest.sources.upsert import latest_per_key
 
 
@@ -18,6 +19,19 @@ def plan(df: DataFrame) -> str:
     return out.getvalue()
 
 
+def people(spark) -> DataFrame:
+    rows = [(i, float(i % 50), "north" if i % 3 else "south", f"2020-01-{i % 28 + 1:02d}", i % 2) for i in range(200)]
+    return spark.createDataFrame(rows + rows[:20], "id bigint, age double, region string, seen string, survived bigint")
+
+
+def test_date_layouts_are_found_before_copies_are_dropped(spark, monkeypatch):
+    plans, fit = [], clean.fit_date_formats
+    monkeypatch.setattr(clean, "fit_date_formats", lambda df, exclude: plans.append(plan(df)) or fit(df, exclude))
+    rows, formats = clean.clean_rows(people(spark), "survived")
+    assert formats == {"seen": "yyyy-MM-dd"} and rows.count() == 200
+    assert "Exchange" not in plans[0]
+
+
 def test_latest_record_shuffles_each_column_once(spark):
     day = datetime.datetime(2020, 1, 1)
     rows = [(1, day, "b", {"n": 1}), (1, None, "z", {"n": 2}), (2, None, "a", {"n": 3}), (2, None, "c", {"n": 4}), (2, None, None, {"n": 5})]
