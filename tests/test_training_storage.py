@@ -9,6 +9,8 @@ import io
 from pyspark.sql import DataFrame
 
 from cleanforest.operators import clean
+from cleanforest.operators import model as mdl
+from cleanforest.plans import experiments as ex
 from cleanforest.sources.upsert import latest_per_key
 
 
@@ -24,6 +26,21 @@ def people(spark) -> DataFrame:
     return spark.createDataFrame(rows + rows[:20], "id bigint, age double, region string, seen string, survived bigint")
 
 
+def test_forests_train_without_cached_rows(spark, monkeypatch):
+    cached, fit = [], mdl.fit_forest
+
+    def watched(features, *args, **kwargs):
+        cached.append(features.storageLevel.useMemory)
+        return fit(features, *args, **kwargs)
+
+    monkeypatch.setattr(mdl, "fit_forest", watched)
+    for imputation in ("Mean", "KNN"):
+        result = ex.run_experiment(people(spark), ex.ExperimentConfig(target="survived", imputation=imputation, num_trees=5))
+        assert result.n_train + result.n_test == 200
+        result.release()
+    assert cached == [False, False]
+
+
 def test_date_layouts_are_found_before_copies_are_dropped(spark, monkeypatch):
     plans, fit = [], clean.fit_date_formats
     monkeypatch.setattr(clean, "fit_date_formats", lambda df, exclude: plans.append(plan(df)) or fit(df, exclude))
