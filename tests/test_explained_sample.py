@@ -1,0 +1,23 @@
+"""Drawing passengers gathers only their own captures, not the whole manifest."""
+
+import datetime
+
+from cleanforest.plans import passengers as ps
+from cleanforest.operators import split
+
+
+def test_only_captures_of_drawn_passengers_are_gathered(spark, tmp_path, monkeypatch):
+    day = datetime.datetime(2020, 1, 1)
+    rows = [(None if i == 7 else i, 1 + i % 3, float(i), float("nan") if j else 5.0, i % 2, day + datetime.timedelta(days=j))
+            for i in range(60) for j in range(i % 3 + 1)]
+    spark.createDataFrame(rows, "passenger_id bigint, pclass bigint, age double, fare double, survived bigint, recorded_at timestamp"
+                          ).write.parquet(f"{tmp_path}/manifest.parquet")
+    whole = split.sample_rows(ps.latest_records(spark, str(tmp_path)), 50, seed=42, key_cols=[ps.KEY])
+    expected = {tuple(r) for r in whole.select(ps.KEY, "pclass", "age", "fare", ps.TARGET).collect()}
+    gathered, latest = [], ps.latest_per_key
+    monkeypatch.setattr(ps, "SAMPLE_SIZE", 50)
+    monkeypatch.setattr(ps, "latest_per_key", lambda df, *rest: gathered.append(df.count()) or latest(df, *rest))
+    found = ps.sample_rows(spark, str(tmp_path)).collect()
+    drawn = {r[ps.KEY] for r in found}
+    assert len(found) == 50 and {tuple(r) for r in found} == expected
+    assert gathered == [sum(r[0] in drawn for r in rows)]
