@@ -1,4 +1,4 @@
-"""Drawing passengers gathers only their own captures, not the whole manifest."""
+"""Current records are gathered without captures and columns that nobody asked for."""
 
 import datetime
 
@@ -21,3 +21,15 @@ def test_only_captures_of_drawn_passengers_are_gathered(spark, tmp_path, monkeyp
     drawn = {r[ps.KEY] for r in found}
     assert len(found) == 50 and {tuple(r) for r in found} == expected
     assert gathered == [sum(r[0] in drawn for r in rows)]
+
+
+def test_columns_that_no_model_uses_are_not_shuffled(spark, tmp_path, monkeypatch):
+    day = datetime.datetime(2020, 1, 1)
+    rows = [(i, f"name {i} {j}", float(i + j), i % 2, day + datetime.timedelta(days=j)) for i in range(20) for j in range(2)]
+    spark.createDataFrame(rows, "passenger_id bigint, name string, age double, survived bigint, recorded_at timestamp"
+                          ).write.parquet(f"{tmp_path}/manifest.parquet")
+    gathered, latest = [], ps.latest_per_key
+    monkeypatch.setattr(ps, "latest_per_key", lambda df, *rest: gathered.append(df.columns) or latest(df, *rest))
+    current, _formats = ps.labelled_current(spark, str(tmp_path))
+    assert gathered == [["passenger_id", "age", "survived", "recorded_at"]]
+    assert sorted(map(tuple, current.collect())) == [(i, float(i + 1), i % 2) for i in range(20)]
